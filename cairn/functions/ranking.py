@@ -77,6 +77,7 @@ def running_totals(
     with_next: bool = False,
     ranges: int = 64,
     prefix: str = "cum_",
+    then_by: Sequence[str] = (),
 ) -> DataFrame:
     """Running sums of ``sum_cols`` in ``order_col`` order within ``by``.
 
@@ -85,7 +86,9 @@ def running_totals(
     ``with_next`` (rows distinct in ``by`` + key) it also gets
     ``next_<order_col>``, the following key of its group, or null.  Ranges
     come from approximate quantiles of the key; exactness does not depend on
-    them, only the spread of work does.
+    them, only the spread of work does.  With ``then_by`` (columns that make
+    the order strict) sums are per row in ``(key, then_by)`` order instead of
+    per key.
     """
     by = list(by)
     sign = -1 if descending else 1
@@ -109,8 +112,11 @@ def running_totals(
     n_small = ranges * max(1, offsets.select(*by).distinct().count() if by else 1)
     out = keyed.join(F.broadcast(offsets) if n_small <= BROADCAST_ROWS else offsets,
                      on=by + ["_b"], how="left")
-    inside = Window.partitionBy(*by, "_b").orderBy("_k")
-    w = inside.rangeBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy(*by, "_b").orderBy("_k", *then_by)
+    if then_by:
+        w = inside.rowsBetween(Window.unboundedPreceding, 0)
+    else:
+        w = inside.rangeBetween(Window.unboundedPreceding, 0)
     for c in sum_cols:
         out = out.withColumn(f"{prefix}{c}", F.col(f"_o_{c}") + F.sum(c).over(w))
     if with_next:
