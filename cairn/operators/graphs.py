@@ -15,6 +15,27 @@ from pyspark.sql import functions as F
 from cairn.session import cut_lineage
 
 MAX_ROUNDS = 10_000
+# Rounds between checkpoints.  Checkpointing every round keeps each plan
+# small; re-analysing a growing cached lineage costs more than the write.
+CHECKPOINT_EVERY = 1
+
+
+class _Rounds:
+    """Keeps one round's state cached and cuts lineage every few rounds."""
+
+    def __init__(self):
+        self.prev = None
+        self.n = 0
+
+    def settle(self, df: DataFrame) -> DataFrame:
+        self.n += 1
+        out = cut_lineage(df) if self.n % CHECKPOINT_EVERY == 0 else df.persist()
+        return out
+
+    def release(self, df: DataFrame) -> None:
+        if self.prev is not None and self.prev is not df:
+            self.prev.unpersist()
+        self.prev = df
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
@@ -27,23 +48,33 @@ def simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` with the smallest node name of each component.
-
-    Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours; only nodes whose label changed send
-    messages in the next round.
+    """``(node, component)`` with the smallest node id of each component.
+
+    Each round every node takes the smallest label among itself and its
+    neighbours, then jumps to its label's own label (pointer jumping), so
+    the number of rounds grows with the logarithm of the component
+    diameter rather than with the diameter.  Labels only ever decrease and
+    stay inside the component, so at the fixed point every node carries
+    its component's minimum.
     """
     adj = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct().persist()
-    labels = cut_lineage(nodes_of(edges).select("node", F.col("node").alias("label"), F.lit(True).alias("changed")))
+    labels = cut_lineage(nodes_of(edges).select("node", F.col("node").alias("label")))
+    rounds = _Rounds()
     for _ in range(1, MAX_ROUNDS):
-        frontier = labels.filter("changed")
-        msgs = frontier.join(adj, frontier.node == adj.src).select(F.col("dst").alias("node"), F.col("label").alias("m"))
+        msgs = labels.join(adj, labels.node == adj.src).select(F.col("dst").alias("node"), F.col("label").alias("m"))
         best = msgs.groupBy("node").agg(F.min("m").alias("m"))
-        joined = labels.join(best, "node", "left")
-        improved = F.col("m").isNotNull() & (F.col("m") < F.col("label"))
-        labels = cut_lineage(joined.select(
-            "node", F.when(improved, F.col("m")).otherwise(F.col("label")).alias("label"), improved.alias("changed")))
-        if labels.filter("changed").limit(1).count() == 0:
+        hooked = labels.join(best, "node", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"))
+        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("pl"))
+        jumped = hooked.join(parent, "label", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"))
+        new = rounds.settle(jumped.join(labels.withColumnRenamed("label", "old"), "node").withColumn(
+            "changed", F.col("label") != F.col("old")).drop("old"))
+        done = new.filter("changed").limit(1).count() == 0
+        rounds.release(new)
+        labels = new.drop("changed")
+        if done:
+            adj.unpersist()
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError("connected_components did not converge")
 
@@ -65,6 +96,7 @@ def shortest_paths(edges: DataFrame, sources: DataFrame | None = None) -> DataFr
         F.struct(F.lit(0).cast("long").alias("d"), F.lit(0).alias("h"), F.lit(None).cast("string").alias("p")).alias("s"),
         F.lit(True).alias("changed"),
     ))
+    rounds = _Rounds()
     for _ in range(1, MAX_ROUNDS):
         frontier = state.filter("changed")
         cand = frontier.join(adj, frontier.target == adj.src).select(
@@ -79,9 +111,11 @@ def shortest_paths(edges: DataFrame, sources: DataFrame | None = None) -> DataFr
         # a smaller predecessor alone does not.
         moved = better & (F.col("s").isNull() | (F.col("c.d") < F.col("s.d")) |
                           ((F.col("c.d") == F.col("s.d")) & (F.col("c.h") < F.col("s.h"))))
-        state = cut_lineage(joined.select(
+        state = rounds.settle(joined.select(
             "source", "target", F.when(better, F.col("c")).otherwise(F.col("s")).alias("s"), moved.alias("changed")))
-        if state.filter("changed").limit(1).count() == 0:
+        done = state.filter("changed").limit(1).count() == 0
+        rounds.release(state)
+        if done:
             break
     else:
         raise RuntimeError("shortest_paths did not converge")
@@ -106,36 +140,56 @@ def path_table(paths: DataFrame) -> DataFrame:
     return done
 
 
+def _roots(parent: DataFrame) -> DataFrame:
+    """Pointer jumping on ``(c, p)`` until every ``c`` points at its root."""
+    for _ in range(1, MAX_ROUNDS):
+        up = parent.select(F.col("c").alias("p"), F.col("p").alias("pp"))
+        nxt = cut_lineage(parent.join(up, "p", "left").select(
+            "c", F.coalesce("pp", "p").alias("p"), (F.coalesce("pp", "p") != F.col("p")).alias("moved")))
+        parent = nxt.drop("moved")
+        if nxt.filter("moved").limit(1).count() == 0:
+            return parent
+    raise RuntimeError("pointer jumping did not converge")
+
+
 def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
     """Borůvka rounds: every component takes its lightest outgoing edge by
-    ``(weight, a, b)`` (a strict order, so the forest equals Kruskal's),
-    then components are merged with ``connected_components``.
+    ``(weight, a, b)`` (a strict order, so the forest equals Kruskal's).
+
+    Each component then points at the component across its edge; a pair
+    that picked the same edge keeps the smaller id as root, and pointer
+    jumping contracts the chains, so a round costs a few small joins on
+    the component table (which at least halves every round).
 
     Returns ``(a, b, weight)`` with ``a < b``.
     """
     und = edges.filter(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "weight"
     ).groupBy("a", "b").agg(F.min("weight").alias("weight")).persist()
-    comp = nodes_of(edges).select("node", F.col("node").alias("comp"))
-    comp = cut_lineage(comp)
+    comp = cut_lineage(nodes_of(edges).select("node", F.col("node").alias("comp")))
     chosen = None
-    for rnd in range(1, MAX_ROUNDS):
+    for _ in range(1, MAX_ROUNDS):
         e = und.join(comp.select(F.col("node").alias("a"), F.col("comp").alias("ca")), "a").join(
             comp.select(F.col("node").alias("b"), F.col("comp").alias("cb")), "b").filter(F.col("ca") != F.col("cb"))
         key = F.struct("weight", "a", "b")
-        both = e.select(F.col("ca").alias("c"), key.alias("k")).unionByName(e.select(F.col("cb").alias("c"), key.alias("k")))
-        picks = both.groupBy("c").agg(F.min("k").alias("k")).select("k.a", "k.b", "k.weight").distinct()
-        picks = cut_lineage(picks)
+        both = e.select(F.col("ca").alias("c"), key.alias("k"), F.col("cb").alias("o")).unionByName(
+            e.select(F.col("cb").alias("c"), key.alias("k"), F.col("ca").alias("o")))
+        picks = cut_lineage(both.groupBy("c").agg(F.min(F.struct("k", "o")).alias("x")).select(
+            "c", F.col("x.k.a").alias("a"), F.col("x.k.b").alias("b"), F.col("x.k.weight").alias("weight"),
+            F.col("x.o").alias("o")))
         if picks.limit(1).count() == 0:
             break
-        chosen = picks if chosen is None else chosen.unionByName(picks)
+        new_edges = picks.select("a", "b", "weight").distinct()
+        chosen = new_edges if chosen is None else chosen.unionByName(new_edges)
         chosen = cut_lineage(chosen)
-        merge = chosen.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        merge = merge.unionByName(merge.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        labels = connected_components(merge.withColumn("weight", F.lit(0)))
-        comp = comp.select("node").join(labels, "node", "left").select(
-            "node", F.coalesce("component", "node").alias("comp"))
-        comp = cut_lineage(comp)
+        back = picks.select(F.col("c").alias("o"), F.col("o").alias("oo"))
+        parent = picks.join(back, "o", "left").select(
+            "c", F.when((F.col("oo") == F.col("c")) & (F.col("c") < F.col("o")), F.col("c"))
+            .otherwise(F.col("o")).alias("p"))
+        roots = _roots(cut_lineage(parent))
+        comp = cut_lineage(comp.join(roots.withColumnRenamed("c", "comp"), "comp", "left").select(
+            "node", F.coalesce("p", "comp").alias("comp")))
+    und.unpersist()
     if chosen is None:
         return und.limit(0).select("a", "b", "weight")
     return chosen.select("a", "b", "weight")
