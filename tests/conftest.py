@@ -44,3 +44,10 @@ def duck(sf_dir):
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
     return con
+
+
+@pytest.fixture(autouse=True, scope="module")
+def _release_cache(spark):
+    """Drop cached tables between test modules of the shared session."""
+    yield
+    spark.catalog.clearCache()
