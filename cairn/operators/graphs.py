@@ -9,7 +9,8 @@ not the whole history.  A round limit raises instead of looping forever.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cairn.session import cut_lineage
@@ -47,34 +48,58 @@ def simple_edges(edges: DataFrame) -> DataFrame:
     return edges.filter(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.min("weight").alias("weight"))
 
 
+def _contract(edges: DataFrame) -> DataFrame:
+    """Replace the edges of each partition by stars around its smallest ids.
+
+    What was connected stays connected, with at most one edge for each node
+    of a partition, and chains inside a partition vanish in this one pass.
+    """
+    def stars(batches):
+        parent = {}
+
+        def root(x):
+            while parent.setdefault(x, x) != x:
+                parent[x] = x = parent[parent[x]]
+            return x
+
+        for rows in batches:
+            for a, b in zip(rows["src"], rows["dst"]):
+                a, b = root(a), root(b)
+                parent[max(a, b)] = min(a, b)
+        nodes = list(parent)
+        for at in range(0, len(nodes), 100_000):
+            part = nodes[at : at + 100_000]
+            yield pd.DataFrame({"src": part, "dst": [root(x) for x in part]})
+
+    pairs = edges.select("src", "dst")
+    return pairs.hint("rebalance").mapInPandas(stars, pairs.schema)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` with the smallest node id of each component.
 
-    Each round every node takes the smallest label among itself and its
-    neighbours, then jumps to its label's own label (pointer jumping), so
-    the number of rounds grows with the logarithm of the component
-    diameter rather than with the diameter.  Labels only ever decrease and
-    stay inside the component, so at the fixed point every node carries
-    its component's minimum.
+    Edges are contracted within each partition first.  Then, in each round,
+    every node takes the smallest label among itself and its neighbours and
+    jumps to its label's own label, so the number of rounds grows with the
+    logarithm of the diameter.  Labels only ever decrease and stay inside
+    the component; when none changes, each node carries its component's
+    minimum.
     """
-    adj = edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct().persist()
-    labels = cut_lineage(nodes_of(edges).select("node", F.col("node").alias("label")))
-    rounds = _Rounds()
+    stars = cut_lineage(_contract(edges.filter("src is not null and dst is not null")))
+    links = stars.filter("src != dst")
+    adj = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    labels = stars.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label"))
     for _ in range(1, MAX_ROUNDS):
-        msgs = labels.join(adj, labels.node == adj.src).select(F.col("dst").alias("node"), F.col("label").alias("m"))
-        best = msgs.groupBy("node").agg(F.min("m").alias("m"))
-        hooked = labels.join(best, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"))
-        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("pl"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"))
-        new = rounds.settle(jumped.join(labels.withColumnRenamed("label", "old"), "node").withColumn(
-            "changed", F.col("label") != F.col("old")).drop("old"))
-        done = new.filter("changed").limit(1).count() == 0
-        rounds.release(new)
-        labels = new.drop("changed")
-        if done:
-            adj.unpersist()
+        heard = labels.join(adj, labels.node == adj.src).select(
+            F.col("dst").alias("node"), "label", F.lit(None).cast(adj.schema["dst"].dataType).alias("old"))
+        hooked = labels.select("node", "label", F.col("label").alias("old")).unionByName(heard).groupBy("node").agg(
+            F.min("label").alias("label"), F.min("old").alias("old"))
+        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("up"))
+        changed = Observation()
+        new = hooked.join(parent, "label").select("node", F.least("label", "up").alias("label"), "old").observe(
+            changed, F.count(F.when(F.col("label") != F.col("old"), 1)).alias("n"))
+        labels = cut_lineage(new).select("node", "label")
+        if not changed.get["n"]:
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError("connected_components did not converge")
 

@@ -72,13 +72,16 @@ def output_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder.
+    """Write ``df`` to the shared checkpoint folder and read it back.
 
-    Used between rounds of iterative jobs so that plans stay short and a
-    lost executor recomputes one round, not the whole history.
+    Used between rounds of iterative jobs and before a result that several
+    steps read.  The plan restarts at a plain Parquet scan: a lost executor
+    recomputes one step, and size estimates come from the files instead of
+    growing with every join of the earlier rounds.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/cut-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def table_path(sf_dir: str, name: str) -> str:
