@@ -10,13 +10,15 @@ Spark's own column functions.
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.sources.tables import read_table
 
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Phrases whose places are counted, and their labels.
 PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved"))
@@ -103,6 +105,9 @@ FAMILIES = (
 KEYWORDS = (r"(?:un)?licen[cs]e[ds]?|copyright|copyleft|spdx|reserved|permission|redistribution|proprietary|public domain"
             r"|creative commons|cc by|cc0|[al]?gpl|gfdl|mpl|epl|eupl|cddl|wtfpl|0bsd")
 #: Most texts have none of these and are not looked at further.
+CLUES = ("licen", "copyright", "copyleft", "spdx", "reserved", "permission", "redistribution", "proprietary", "public",
+         "creative", "cc", "gpl", "gfdl", "mpl", "epl", "eupl", "cddl", "wtfpl", "0bsd")
+#: Tried on texts with a clue, for it costs far more.
 GATE = "(?i)" + KEYWORDS.replace(" ", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 NOTICE = rf"(?:[^ ]+ ){{0,12}}?(?:{KEYWORDS})(?= )(?: [^ ]+){{0,24}}"
 
@@ -120,8 +125,10 @@ def rules() -> list[tuple[str, str, str, float]]:
 
 def _matches(notices: Column) -> Column:
     """Matches in each notice that no other match of the notice makes needless."""
-    table = F.array(*[F.struct(F.lit(i).alias("rank"), F.lit(a).alias("label"), F.lit(k).alias("keyword"), F.lit(p).alias("pattern"),
-                               F.lit(c).alias("confidence")) for i, (a, k, p, c) in enumerate(rules())])
+    listed = [dict(rank=i, label=a, keyword=k, pattern=p, confidence=c) for i, (a, k, p, c) in enumerate(rules())]
+    last = len(listed) - 1  # any license by name: yields to all that it overlaps
+    table = F.from_json(F.lit(json.dumps(listed)),
+                        "array<struct<rank:int,label:string,keyword:string,pattern:string,confidence:double>>")
 
     def matches(notice: Column) -> Column:
         tried = F.transform(F.filter(table, lambda r: F.contains(notice, r["keyword"])), lambda r: F.struct(
@@ -132,7 +139,9 @@ def _matches(notices: Column) -> Column:
 
     def covers(o: Column, m: Column) -> Column:
         inside = (o["start"] <= m["start"]) & (o["start"] + o["length"] >= m["start"] + m["length"])
-        return inside & ((o["length"] > m["length"]) | (o["rank"] < m["rank"]))
+        meets = (o["start"] < m["start"] + m["length"]) & (m["start"] < o["start"] + o["length"])
+        return (F.when(m["rank"] == last, meets & (o["rank"] < last))
+                .otherwise(inside & (o["rank"] < last) & ((o["length"] > m["length"]) | (o["rank"] < m["rank"]))))
 
     return F.flatten(F.transform(F.transform(notices, matches), lambda ms: F.filter(
         ms, lambda m: ~F.exists(ms, lambda o: covers(o, m)))))
@@ -148,8 +157,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     and empty texts have no words, empty labels and score 0.
     """
     spaced = F.concat(F.lit(" "), F.regexp_replace(F.lower("text"), GAP, " "), F.lit(" "))
-    gated = docs.withColumn("_n", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")).withColumn(
-        "_text", F.when(F.col("text").rlike(GATE), F.regexp_replace(spaced, " +", " ")))
+    clue = reduce(Column.__or__, [F.contains("_lower", F.lit(c)) for c in CLUES])
+    framed = F.concat(F.lit(" "), F.coalesce("_lower", F.lit("")), F.lit(" "))
+    gated = docs.withColumn("_lower", F.lower("text")).withColumn(
+        "_n", (F.size(F.split(framed, GAP)) - 2).cast("long")).withColumn(
+        "_text", F.when(clue, F.when(F.col("text").rlike(GATE), F.regexp_replace(spaced, " +", " "))))
     any_phrase = "|".join(p for p, _ in PHRASES)
     words_in = lambda c: F.length(c) - F.length(F.replace(c, F.lit(" "), F.lit(""))) - 1
     before = lambda how: F.regexp_extract("_text", f"^(.*{how} )(?:{any_phrase}) ", 1)

@@ -14,13 +14,14 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cairn.llm.words import count_words
 from cairn.session import cut_lineage
 from cairn.sources.tables import read_table
 
-WORDS = r"[^\x20\x09-\x0D]+"
 #: Blocks in an output shard.
 SHARD = 8
 MOST_REPEATS = 3
@@ -28,7 +29,7 @@ MOST_REPEATS = 3
 
 def text_size(text: str = "text") -> Column:
     """Number of words; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("long")
+    return F.arrow_udf(lambda texts: pa.array(count_words(texts), pa.int64()), "long")(text)
 
 
 def targets(sizes: Sequence[int], weights: Sequence[float], most: float = MOST_REPEATS) -> list[float]:

@@ -110,12 +110,13 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """
     new = lambda m: (F.when(m.contains("@"), pseudonym_email(m, key)).when(m.rlike(f"^{DATE}$"), pseudonym_date(m, key))
                      .when(m.rlike(f"^{ADDRESS}$"), pseudonym_address(m, key)).otherwise(pseudonym_number(m, key)))
-    found = docs.withColumn("_found", F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)))
+    found = docs.withColumn("_found", F.when(
+        F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))))
     # Text between matches, joined again with a pseudonym after each part.
     parts = F.transform(F.split("text", PERSONAL, -1), lambda gap, i: F.concat(gap, F.coalesce(F.get("_new", i), F.lit(""))))
     found = found.withColumn("_new", F.when(F.size("_found") > 0, F.transform("_found", new)))
     return found.withColumn("text", F.when(F.size("_found") > 0, F.array_join(parts, "")).otherwise(F.col("text"))).withColumn(
-        "n_pseudonyms", F.greatest(F.size("_found"), F.lit(0)).cast("long")).drop("_found", "_new")
+        "n_pseudonyms", F.greatest(F.coalesce(F.size("_found"), F.lit(0)), F.lit(0)).cast("long")).drop("_found", "_new")
 
 
 def document_pseudonyms(spark: SparkSession, sf_dir: str, key: str = "cairn") -> DataFrame:

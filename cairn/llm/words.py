@@ -110,6 +110,24 @@ def word_hashes(column: pa.Array, separators: bytes = SPACE, latin: bool = False
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
 
 
+def count_words(column: pa.Array) -> np.ndarray:
+    """Number of runs without white space in each text; 0 for null."""
+    data, offsets = _buffer(column)
+    inside = np.ones(256, dtype=bool)
+    inside[list(SPACE)] = False
+    counts = np.zeros(len(offsets) - 1, dtype=np.int64)
+    for at in range(0, len(data), _BLOCK):
+        part = inside[data[max(0, at - 1) : at + _BLOCK]]
+        first = part.copy()
+        first[1:] &= ~part[:-1]
+        first = first[at > 0 :]
+        low, high = np.searchsorted(offsets, [at, at + len(first)])
+        borders = offsets[low:high] - at
+        first[borders] = part[at > 0 :][borders]
+        counts += np.bincount(np.searchsorted(offsets, np.flatnonzero(first) + at, side="right") - 1, minlength=len(counts))
+    return counts
+
+
 def shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of ``size`` consecutive words inside each text.
 
