@@ -106,7 +106,7 @@ def with_successors(docs: DataFrame) -> tuple[DataFrame, int]:
     the driver.  Rows without id come first.
     """
     spark = docs.sparkSession
-    key = F.coalesce("doc_id", F.lit(-(1 << 63)))
+    key = F.coalesce("doc_id", F.lit(-(1 << 62)))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = docs.select(key.alias("key")).repartitionByRange(n, "key")
     firsts = sorted({r[0] for r in ids.groupBy(F.spark_partition_id()).agg(F.min("key")).collect()})

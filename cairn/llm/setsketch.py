@@ -18,12 +18,12 @@ in one task, which reports a spanning forest of its links, not all pairs.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,13 +136,40 @@ def shingle_sets(docs: DataFrame, words: int, sketched: bool) -> DataFrame:
     return docs.mapInArrow(make, schema)
 
 
-LINKS = "src string, dst string"
+def link_groups(rows: DataFrame, keys: list[str], judge: Callable[[dict[str, list]], list[tuple[int, int]]]) -> DataFrame:
+    """``src`` and ``dst`` of the links that ``judge`` finds in each group of rows.
 
-
-def _links(rows: pd.DataFrame, pairs: list[tuple[int, int]]) -> pd.DataFrame:
-    a, b = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
-    digests = rows["digest"].to_numpy()
-    return pd.DataFrame({"src": digests[a], "dst": digests[b]})
+    Rows are dealt and sorted by ``keys`` and read as a stream, which costs
+    far less than a call for each of very many small groups.  One group is
+    held at a time.
+    """
+    names = rows.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, current, links = {n: [] for n in names}, None, []
+
+        def settle() -> None:
+            if len(group["digest"]) > 1:
+                links.extend((group["digest"][a], group["digest"][b]) for a, b in judge(group))
+
+        for batch in batches:
+            columns = [batch[n].to_pylist() for n in names]
+            marks = list(zip(*(batch[k].to_pylist() for k in keys)))
+            at = 0
+            while at < len(marks):
+                end = bisect.bisect_right(marks, marks[at], at)
+                if marks[at] != current:
+                    settle()
+                    group, current = {n: [] for n in names}, marks[at]
+                for n, values in zip(names, columns):
+                    group[n].extend(values[at:end])
+                at = end
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.string()) for k in (0, 1)], ["src", "dst"])
+            links.clear()
+        settle()
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.string()) for k in (0, 1)], ["src", "dst"])
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "src string, dst string")
 
 
 def loose_links(classes: DataFrame, likeness: float) -> DataFrame:
@@ -157,25 +184,25 @@ def loose_links(classes: DataFrame, likeness: float) -> DataFrame:
     buckets = classes.select("digest", F.explode(bands).alias("bucket"))
     met = block_pairs(buckets, ["bucket"], "digest").join(classes.select("digest", "n_shingles", "sketch"), "digest")
 
-    def judge(rows: pd.DataFrame) -> pd.DataFrame:
-        sketches = np.frombuffer(b"".join(rows["sketch"]), dtype=np.uint16).reshape(len(rows), -1)
-        sizes = rows["n_shingles"].to_numpy()
-        return _links(rows, forest(len(rows), lambda i, js: likely(sketches[i], sizes[i], sketches[js], sizes[js], bar)))
+    def judge(rows: dict[str, list]) -> list[tuple[int, int]]:
+        sizes = np.array(rows["n_shingles"])
+        sketches = np.frombuffer(b"".join(rows["sketch"]), dtype=np.uint16).reshape(len(sizes), -1)
+        return forest(len(sizes), lambda i, js: likely(sketches[i], sizes[i], sketches[js], sizes[js], bar))
 
-    return met.groupBy("bucket", "a", "b").applyInPandas(judge, LINKS)
+    return link_groups(met, ["bucket", "a", "b"], judge)
 
 
 def exact_links(sets: DataFrame, at_least: tuple[int, int]) -> DataFrame:
     """Links between sets of one ``component`` with ``intersection / union >= at_least``."""
     top, bottom = at_least
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+    def compare(rows: dict[str, list]) -> list[tuple[int, int]]:
         parts = [np.frombuffer(x, dtype=np.uint64) for x in rows["members"]]
         sizes = np.array([len(p) for p in parts])
         starts = np.cumsum([0, *sizes])
         values, tokens = np.unique(np.concatenate(parts), return_inverse=True)
         mark = np.zeros(len(values), dtype=bool)
-        kept = {"ids": np.arange(len(rows)), "tokens": tokens, "starts": starts[:-1]}
+        kept = {"ids": np.arange(len(parts)), "tokens": tokens, "starts": starts[:-1]}
 
         def near(i: int, others: np.ndarray) -> np.ndarray:
             if len(others) < 0.7 * len(kept["ids"]):  # forget the tokens of those already reached
@@ -188,9 +215,9 @@ def exact_links(sets: DataFrame, at_least: tuple[int, int]) -> DataFrame:
             shared = shared[np.searchsorted(kept["ids"], others)]
             return bottom * shared >= top * (sizes[i] + sizes[others] - shared)
 
-        return _links(rows, forest(len(rows), near))
+        return forest(len(parts), near)
 
-    return block_pairs(sets, ["component"], "digest").groupBy("component", "a", "b").applyInPandas(compare, LINKS)
+    return link_groups(block_pairs(sets, ["component"], "digest"), ["component", "a", "b"], compare)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, at_least: tuple[int, int] = (4, 5)) -> DataFrame:
