@@ -43,28 +43,28 @@ def hash_rank(
     rows; ``by`` should have few values (classes, not ids).
     """
     by = list(by)
-    h = df.withColumn("_h", seeded_hash(list(keys), seed))
-    sizes = h.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")) if by else h.agg(
-        F.count(F.lit(1)).alias("_n")
+    h = df.withColumn("_hash_rank_key", seeded_hash(list(keys), seed))
+    sizes = h.groupBy(*by).agg(F.count(F.lit(1)).alias("_hash_rank_size")) if by else h.agg(
+        F.count(F.lit(1)).alias("_hash_rank_size")
     )
     size_rows = sizes.collect()
-    largest = max([r["_n"] for r in size_rows] or [0])
+    largest = max([r["_hash_rank_size"] for r in size_rows] or [0])
     bits = 0 if largest <= ROWS_PER_RANGE else min(16, math.ceil(math.log2(largest / ROWS_PER_RANGE)))
-    h = h.withColumn("_r", F.shiftright("_h", 60 - bits) if bits else F.lit(0).cast("long"))
-    counts = h.groupBy(*by, "_r").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(*by).orderBy("_r").rowsBetween(
+    h = h.withColumn("_hash_rank_range", F.shiftright("_hash_rank_key", 60 - bits) if bits else F.lit(0).cast("long"))
+    counts = h.groupBy(*by, "_hash_rank_range").agg(F.count(F.lit(1)).alias("_hash_rank_count"))
+    before = Window.partitionBy(*by).orderBy("_hash_rank_range").rowsBetween(
         Window.unboundedPreceding, -1
-    ) if by else Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
+    ) if by else Window.orderBy("_hash_rank_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_hash_rank_offset", F.coalesce(F.sum("_hash_rank_count").over(before), F.lit(0))).drop("_hash_rank_count")
     if group_size_col and by:
-        offsets = offsets.join(sizes.withColumnRenamed("_n", group_size_col), on=by, how="left")
+        offsets = offsets.join(sizes.withColumnRenamed("_hash_rank_size", group_size_col), on=by, how="left")
     elif group_size_col:
         offsets = offsets.withColumn(group_size_col, F.lit(largest).cast("long"))
     n_small = len(size_rows) * (1 << bits)
-    ranked = _join_small(h, offsets, by + ["_r"], n_small)
-    w = Window.partitionBy(*by, "_r").orderBy("_h", *keys)
-    return ranked.withColumn(rank_col, F.col("_off") + F.row_number().over(w) - 1).drop(
-        "_h", "_r", "_off"
+    ranked = _join_small(h, offsets, by + ["_hash_rank_range"], n_small)
+    w = Window.partitionBy(*by, "_hash_rank_range").orderBy("_hash_rank_key", *keys)
+    return ranked.withColumn(rank_col, F.col("_hash_rank_offset") + F.row_number().over(w) - 1).drop(
+        "_hash_rank_key", "_hash_rank_range", "_hash_rank_offset"
     )
 
 

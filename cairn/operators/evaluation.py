@@ -37,7 +37,7 @@ def roc_curve(df: DataFrame, actual: str, score: str) -> DataFrame:
     ``n_t * (TP_above + p_t / 2) / (N * P)``, which needs no ordering step.
     """
     pts, pos, neg = _curve_points(df, actual, score)
-    P, N = F.lit(pos), F.lit(neg)
+    P, N = F.lit(float(pos)), F.lit(float(neg))
     auc_row = pts.agg(
         F.try_divide(F.sum(F.col("n") * (F.col("cum_p") - F.col("p") / 2.0)), P * N).alias("auc")
     )

@@ -131,7 +131,7 @@ def gray_expr() -> Column:
     n = F.col("height") * F.col("width")
     d = F.col("data")
     rgb = F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.least(F.greatest(
-        F.floor((d[3 * i] * 299 + d[3 * i + 1] * 587 + d[3 * i + 2] * 114) / 1000), F.lit(0)), F.lit(255)).cast("int"))
+        F.floor((F.get(d, 3 * i) * 299 + F.get(d, 3 * i + 1) * 587 + F.get(d, 3 * i + 2) * 114) / 1000), F.lit(0)), F.lit(255)).cast("int"))
     return F.when(F.col("channels") == 1, d).otherwise(rgb)
 
 

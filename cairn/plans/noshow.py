@@ -167,8 +167,9 @@ def model_frame(spark: SparkSession, sf_dir: str, out: str) -> tuple[DataFrame,
     feats = enc.select(
         "appointment_id", F.col("no_show").cast("int").alias("no_show"), "split",
         F.when(a < 18, 0).when(a < 35, 1).when(a < 60, 2).otherwise(3).alias("age_band"),
-        F.col("area_freq").cast("double").alias("area_freq"), *FLAGS,
-        sum(F.col(f).cast("int") for f in FLAGS).alias("flag_sum"),
+        F.col("area_freq").cast("double").alias("area_freq"),
+        *[(F.col(f) > 0).cast("int").alias(f) for f in FLAGS],  # handcap counts up to 4
+        sum((F.col(f) > 0).cast("int") for f in FLAGS).alias("flag_sum"),
         "date_diff", F.weekday("scheduled_day").alias("scheduled_wd"),
         F.weekday("appointment_day").alias("appointment_wd"),
     )
