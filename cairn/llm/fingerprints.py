@@ -109,7 +109,7 @@ def with_successors(docs: DataFrame) -> tuple[DataFrame, int]:
     key = F.coalesce("doc_id", F.lit(-(1 << 62)))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = docs.select(key.alias("key")).repartitionByRange(n, "key")
-    firsts = sorted({r[0] for r in ids.groupBy(F.spark_partition_id()).agg(F.min("key")).collect()})
+    firsts = sorted({r[1] for r in ids.groupBy(F.spark_partition_id()).agg(F.min("key")).collect()})
 
     @F.pandas_udf("array<int>")
     def places(keys):
