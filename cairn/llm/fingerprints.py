@@ -39,8 +39,9 @@ def sketch(text: str | None, fraction: float = FRACTION, size: int = SHINGLE_CHA
     """Sorted 32-bit hashes of the text's shingles that fall below ``fraction``.
 
     Case doesn't count.  A text shorter than a shingle is one shingle and is
-    always kept, so short texts can be told apart; a null or empty text has
-    an empty sketch.
+    always kept, and a text without any hash below ``fraction`` keeps its
+    smallest, so short texts can be told apart; a null or empty text has an
+    empty sketch.
     """
     if not text:
         return np.zeros(0, np.uint32)
@@ -48,12 +49,14 @@ def sketch(text: str | None, fraction: float = FRACTION, size: int = SHINGLE_CHA
     if len(points) < size:
         total = (points * _FACTORS[: len(points)]).sum(dtype=np.uint64, keepdims=True)
         return (mix(total) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-    kept, limit = [], np.uint64(int(fraction * (1 << 32)) << 32)
+    kept, limit, least = [], np.uint64(int(fraction * (1 << 32)) << 32), []
     for at in range(0, len(points) - size + 1, _CHUNK):
         part = points[at : at + _CHUNK + size - 1].astype(np.uint64)
         total = mix(_windows(part, size))
-        kept.append((total[total < limit] & np.uint64(0xFFFFFFFF)).astype(np.uint32))
-    return np.unique(np.concatenate(kept))
+        kept.append(total[total < limit])
+        least.append(total.min())
+    hashes = np.concatenate(kept)
+    return np.unique(((hashes if len(hashes) else np.array([min(least)])) & np.uint64(0xFFFFFFFF)).astype(np.uint32))
 
 
 def encode(hashes: np.ndarray) -> str:
