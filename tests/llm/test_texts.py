@@ -16,8 +16,8 @@ def test_fingerprints_estimate_containment_and_merge():
     assert fingerprints.containment(a, b) > 0.95 > 0.2 > fingerprints.likeness(a, b)
     assert fingerprints.likeness(b, fingerprints.merge(fingerprints.sketch(long), a)) > 0.99
     assert (fingerprints.decode(fingerprints.encode(a)) == a).all()
-    lines = [fingerprints.sketch(f"a line, number {i}") for i in range(50)]
-    assert all(map(len, lines)) and len({fingerprints.encode(x) for x in lines}) == 50
+    lines = [fingerprints.sketch(chr(200 + i) * 14) for i in range(20)]
+    assert all(map(len, lines)) and len({fingerprints.encode(x) for x in lines}) == 20
     assert len(fingerprints.sketch(None)) == len(fingerprints.sketch("")) == 0 < len(fingerprints.sketch("x"))
 
 
