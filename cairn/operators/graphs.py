@@ -53,6 +53,10 @@ def _contract(edges: DataFrame) -> DataFrame:
 
     What was connected stays connected, with at most one edge for each node
     of a partition, and chains inside a partition vanish in this one pass.
+    The first pass takes the partitions as they are balanced.  A node that
+    many partitions hold then has as many edges; the second pass brings them
+    together and leaves one, besides links among the stars' centres, most of
+    which repeat and are merged.
     """
     def stars(batches):
         parent = {}
@@ -72,7 +76,8 @@ def _contract(edges: DataFrame) -> DataFrame:
             yield pd.DataFrame({"src": part, "dst": [root(x) for x in part]})
 
     pairs = edges.select("src", "dst")
-    return pairs.hint("rebalance").mapInPandas(stars, pairs.schema)
+    return pairs.hint("rebalance").mapInPandas(stars, pairs.schema).repartition("src").mapInPandas(
+        stars, pairs.schema).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
