@@ -5,10 +5,10 @@ question, so rows are first grouped into *cells* (one per distinct
 coordinate tuple) with their weight and their few smallest ids.  The cell
 table is bounded by the value domain, not by the row count: a million
 shoppers with integer income and score still form at most a few thousand
-cells.  Its size is checked before it is broadcast.  Each task then takes a
-slice of the cells and computes, with NumPy, that slice's distances to all
-cells, emitting only per-cell summaries (neighbour lists, counts, sums per
-cluster), never the pairs themselves.
+cells.  Radius questions are joins on boxes of space and take any number of
+cells.  Nearest neighbours and distance sums need all cells: their table's
+size is checked before it is broadcast, and each task computes, with NumPy,
+its slice's distances to all cells and emits only per-cell summaries.
 """
 
 from __future__ import annotations
@@ -122,47 +122,35 @@ def knn_lists(c: DataFrame, coords: Sequence[str], k: int) -> DataFrame:
     return map_cells(c, coords, bc, fn, "cell long, cand array<struct<d:double,id:long>>")
 
 
-def count_within(c: DataFrame, coords: Sequence[str], radius: float) -> DataFrame:
-    """``(cell, within)``: points (own cell included) at distance <= radius."""
-    bc, _ = broadcast_cells(c, coords)
+def _near(c: DataFrame, coords: Sequence[str], radius: float) -> DataFrame:
+    """``(a, b, w)``: cells ``a`` and ``b`` at distance <= radius and the
+    weight of ``b``; each cell also meets itself.
 
-    def one(pdf, allc):
-        xy = pdf[list(coords)].to_numpy(dtype=np.float64)
-        d = distances(xy, allc["xy"])
-        within = ((d <= radius) * allc["w"][None, :]).sum(axis=1)
-        return pd.DataFrame({"cell": pdf["cell"].astype("int64"), "within": within.astype("int64")})
+    Space is cut into boxes a little wider than the radius, so partners lie
+    in the same or an adjacent box and an equi-join on boxes finds them all,
+    whatever the number of cells.
+    """
+    width = radius * (1 + 1e-9) if radius > 0 else 1.0
+    boxes = [f"_box{i}" for i in range(len(coords))]
+    box = [F.floor(F.col(x) / width).alias(k) for x, k in zip(coords, boxes)]
+    right = c.select(F.col("cell").alias("b"), "w", *(F.col(x).alias(f"_b{i}") for i, x in enumerate(coords)), *box)
+    left = c.select(F.col("cell").alias("a"), *(F.col(x).alias(f"_a{i}") for i, x in enumerate(coords)), *box)
+    for k in boxes:
+        left = left.withColumn(k, F.explode(F.array(F.col(k) - 1, F.col(k), F.col(k) + 1)))
+    gaps = [F.col(f"_a{i}").cast("double") - F.col(f"_b{i}") for i in range(len(coords))]
+    distance = F.sqrt(sum((g * g for g in gaps[1:]), gaps[0] * gaps[0]))
+    return left.join(right, boxes).filter(distance <= radius).select("a", "b", "w")
 
-    def fn(pdf, allc):
-        return _chunked(pdf, lambda part: one(part, allc))
 
-    return map_cells(c, coords, bc, fn, "cell long, within long")
+def count_within(c: DataFrame, coords: Sequence[str], radius: float) -> DataFrame:
+    """``(cell, within)``: points (own cell included) at distance <= radius."""
+    return _near(c, coords, radius).groupBy(F.col("a").alias("cell")).agg(F.sum("w").cast("long").alias("within"))
 
 
 def pairs_within(c: DataFrame, coords: Sequence[str], radius: float, flag: str | None = None) -> DataFrame:
     """Cell pairs ``(a, b)`` with ``a != b`` at distance <= radius (a radius
     join), optionally only between cells whose boolean ``flag`` is set."""
-    extra = [flag] if flag else []
-    bc, _ = broadcast_cells(c, coords, extra=extra)
-
-    def fn(pdf, allc):
-        return _chunked(pdf, lambda part: one(part, allc))
-
-    def one(pdf, allc):
-        local = pdf if not flag else pdf[pdf[flag].astype(bool)]
-        if not len(local):
-            return pd.DataFrame({"a": pd.Series(dtype="int64"), "b": pd.Series(dtype="int64")})
-        xy = local[list(coords)].to_numpy(dtype=np.float64)
-        d = distances(xy, allc["xy"])
-        ok = d <= radius
-        if flag:
-            ok &= allc[flag].astype(bool)[None, :]
-        ii, jj = np.nonzero(ok)
-        a = local["cell"].to_numpy()[ii]
-        b = allc["cell"][jj]
-        keep = a != b
-        return pd.DataFrame({"a": a[keep].astype("int64"), "b": b[keep].astype("int64")})
-
-    return map_cells(c, coords, bc, fn, "a long, b long")
+    return _near(c.filter(flag) if flag else c, coords, radius).filter("a != b").select("a", "b")
 
 
 def cluster_distance_sums(c: DataFrame, coords: Sequence[str], label: str) -> DataFrame:
