@@ -10,7 +10,7 @@ not the whole history.  A round limit raises instead of looping forever.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.session import cut_lineage
@@ -100,11 +100,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hooked = labels.select("node", "label", F.col("label").alias("old")).unionByName(heard).groupBy("node").agg(
             F.min("label").alias("label"), F.min("old").alias("old"))
         parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("up"))
-        changed = Observation()
-        new = hooked.join(parent, "label").select("node", F.least("label", "up").alias("label"), "old").observe(
-            changed, F.count(F.when(F.col("label") != F.col("old"), 1)).alias("n"))
-        labels = cut_lineage(new).select("node", "label")
-        if not changed.get["n"]:
+        new = cut_lineage(hooked.join(parent, "label").select("node", F.least("label", "up").alias("label"), "old"))
+        labels = new.select("node", "label")
+        # Not an Observation: a session that has made one can't serialise MLlib's forest models (Spark 4.1.2).
+        if new.filter("label != old").isEmpty():
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError("connected_components did not converge")
 
