@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from cairn.operators.graphs import connected_components
 from cairn.plans import noshow as ns
 from cairn.plans.appointments import TREE_FEATURES
 
@@ -72,3 +73,13 @@ def test_model_job_laws(spark, sf_dir):
     assert set(rows) == {"forest", "logistic"}
     for r in rows.values():
         assert 0 <= r["auc"] <= 1 and 0 <= r["accuracy"] <= 1
+
+
+def test_forest_scores_after_graph_rounds(spark, sf_dir, tmp_path):
+    links = spark.createDataFrame([("a", "b"), ("b", "c"), ("x", "y")], "src string, dst string")
+    assert {tuple(r) for r in connected_components(links).collect()} == {
+        ("a", "a"), ("b", "a"), ("c", "a"), ("x", "x"), ("y", "x")}
+    train, test = ns.model_frame(spark, sf_dir, str(tmp_path))
+    model = ns.fit_forest(train, trees=3, depth=3)
+    scored = ns._p1(model.transform(ns._assemble(test))).agg({"probability": "min"}).first()[0]
+    assert 0 <= scored <= 1
