@@ -67,28 +67,6 @@ def kmeans(df: DataFrame, coords: Sequence[str], init: np.ndarray, weight: str |
     return centres, sizes, inertia, rnd
 
 
-def silhouette_from_sums(sum_rows, sizes: dict) -> float | None:
-    """Mean silhouette from per-cell distance sums to every cluster.
-
-    ``sum_rows`` yields ``(weight, label, sums)``; a point alone in its
-    cluster scores 0; fewer than two clusters gives None.
-    """
-    labels = [l for l, n in sizes.items() if n > 0]
-    if len(labels) < 2:
-        return None
-    total, n_all = 0.0, 0
-    for w, lab, sums in sum_rows:
-        n_all += w
-        na = sizes[lab]
-        if na <= 1:
-            continue
-        a = sums[lab] / (na - 1)
-        b = min(sums[j] / sizes[j] for j in labels if j != lab)
-        m = max(a, b)
-        total += w * ((b - a) / m if m > 0 else 0.0)
-    return total / n_all if n_all else None
-
-
 def davies_bouldin_calinski(df: DataFrame, coords: Sequence[str], label: str) -> tuple:
     """Davies-Bouldin and Calinski-Harabasz indices (None below 2 clusters)."""
     stats = df.groupBy(label).agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m_{c}") for c in coords]).collect()

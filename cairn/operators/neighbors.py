@@ -2,26 +2,30 @@
 
 Points that share all coordinates are interchangeable for every distance
 question, so rows are first grouped into *cells* (one per distinct
-coordinate tuple) with their weight and their few smallest ids.  The cell
-table is bounded by the value domain, not by the row count: a million
+coordinate tuple) with their weight and their few smallest ids.  A million
 shoppers with integer income and score still form at most a few thousand
-cells.  Radius questions are joins on boxes of space and take any number of
-cells.  Nearest neighbours and distance sums need all cells: their table's
-size is checked before it is broadcast, and each task computes, with NumPy,
-its slice's distances to all cells and emits only per-cell summaries.
+cells, but nothing here depends on that: cells stay distributed.  Radius and
+nearest-neighbour questions are joins on boxes of space, and sums of
+distances to all points meet block by block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest cell table that is broadcast to the tasks.
-MAX_CELLS = 200_000
+from cairn.session import cut_lineage
+
+#: Cells of a block; two blocks meet in one task.
+BLOCK = 4096
+CHUNK = 256
+#: Distances that agree to this many decimals are ties.
+TIE_DECIMALS = 9
 
 
 def cells(df: DataFrame, id_col: str, coords: Sequence[str], keep_ids: int = 6,
@@ -41,91 +45,12 @@ def cells(df: DataFrame, id_col: str, coords: Sequence[str], keep_ids: int = 6,
     return sizes.join(firsts, key).select("cell", *key, "w", "ids")
 
 
-def broadcast_cells(c: DataFrame, coords: Sequence[str], extra: Sequence[str] = ()) -> tuple:
-    """Collect the cell table (checked against ``MAX_CELLS``) as arrays and
-    broadcast it to the executors."""
-    n = c.count()
-    if n > MAX_CELLS:
-        raise ValueError(f"{n} distinct points exceed the cell limit {MAX_CELLS}; use the sampled job")
-    pdf = c.select("cell", *coords, "w", *extra).toPandas()
-    arrays = {
-        "cell": pdf["cell"].to_numpy(),
-        "xy": pdf[list(coords)].to_numpy(dtype=np.float64),
-        "w": pdf["w"].to_numpy(dtype=np.int64),
-    }
-    for e in extra:
-        arrays[e] = pdf[e].to_numpy()
-    return c.sparkSession.sparkContext.broadcast(arrays), n
-
-
-def map_cells(c: DataFrame, coords: Sequence[str], bc, fn: Callable, schema: str, parts: int | None = None) -> DataFrame:
-    """Run ``fn(local_pdf, all_arrays) -> pdf`` over slices of the cell table."""
-    src = c if parts is None else c.repartition(parts)
-
-    def run(batches):
-        allc = bc.value
-        for pdf in batches:
-            if len(pdf):
-                yield fn(pdf, allc)
-
-    return src.mapInPandas(run, schema)
-
-
-CHUNK = 256
-
-
-def distances(local_xy: np.ndarray, all_xy: np.ndarray) -> np.ndarray:
-    diff = local_xy[:, None, :] - all_xy[None, :, :]
-    return np.sqrt((diff * diff).sum(axis=2))
-
-
-def _chunked(pdf: pd.DataFrame, fn) -> pd.DataFrame:
-    """Apply ``fn`` to row chunks so a distance block stays small in memory."""
-    parts = [fn(pdf.iloc[i:i + CHUNK]) for i in range(0, len(pdf), CHUNK)]
-    return pd.concat(parts, ignore_index=True) if parts else fn(pdf)
-
-
-def knn_lists(c: DataFrame, coords: Sequence[str], k: int) -> DataFrame:
-    """For each cell, its ``k + 1`` nearest ``(d, id)`` candidates, own cell
-    included (its ids at distance 0), ties broken by smaller id.
-
-    Removing a point itself from its cell's list leaves its exact k nearest
-    other points.  Every cell at the boundary distance is included before
-    the list is cut, so ties are resolved exactly.
-    """
-    import json
-
-    c = c.persist()
-    bc, _ = broadcast_cells(c.withColumn("ids_s", F.to_json("ids")), coords, extra=["ids_s"])
-    need = k + 1
-
-    def fn(pdf, allc):
-        xy = pdf[list(coords)].to_numpy(dtype=np.float64)
-        all_ids = allc.get("_ids")
-        if all_ids is None:
-            all_ids = [json.loads(s) for s in allc["ids_s"]]
-            allc["_ids"] = all_ids
-        capped = np.minimum(allc["w"], need)
-        cells_out, lists = [], []
-        for i in range(len(pdf)):
-            d = distances(xy[i:i + 1], allc["xy"])[0]
-            order = np.argsort(d, kind="stable")
-            cum = np.cumsum(capped[order])
-            p = int(np.searchsorted(cum, need))
-            bound = d[order[min(p, len(order) - 1)]]
-            sel = np.nonzero(d <= bound)[0]
-            cand = sorted((float(d[j]), int(pid)) for j in sel for pid in all_ids[j])[:need]
-            cells_out.append(int(pdf["cell"].iloc[i]))
-            lists.append([{"d": a, "id": b} for a, b in cand])
-        return pd.DataFrame({"cell": cells_out, "cand": lists})
-
-    return map_cells(c, coords, bc, fn, "cell long, cand array<struct<d:double,id:long>>")
-
-
-def _near(c: DataFrame, coords: Sequence[str], radius: float) -> DataFrame:
-    """``(a, b, w)``: cells ``a`` and ``b`` at distance <= radius and the
-    weight of ``b``; each cell also meets itself.
+def _near(queries: DataFrame, c: DataFrame, coords: Sequence[str], radius: float, carry: Sequence[str] = ("w",),
+          mismatch: tuple[str, float] | None = None) -> DataFrame:
+    """``(a, b, distance, carry...)``: cells ``b`` of ``c`` at distance <=
+    radius of the query cell ``a``, with columns of ``b``.
 
+    ``mismatch`` names a column and what its difference adds to the distance.
     Space is cut into boxes a little wider than the radius, so partners lie
     in the same or an adjacent box and an equi-join on boxes finds them all,
     whatever the number of cells.
@@ -133,43 +58,127 @@ def _near(c: DataFrame, coords: Sequence[str], radius: float) -> DataFrame:
     width = radius * (1 + 1e-9) if radius > 0 else 1.0
     boxes = [f"_box{i}" for i in range(len(coords))]
     box = [F.floor(F.col(x) / width).alias(k) for x, k in zip(coords, boxes)]
-    right = c.select(F.col("cell").alias("b"), "w", *(F.col(x).alias(f"_b{i}") for i, x in enumerate(coords)), *box)
-    left = c.select(F.col("cell").alias("a"), *(F.col(x).alias(f"_a{i}") for i, x in enumerate(coords)), *box)
+    kinds = [mismatch[0]] if mismatch else []
+    side = lambda df, name: df.select(
+        F.col("cell").alias(name), *(F.col(x).alias(f"_{name}{i}") for i, x in enumerate([*coords, *kinds])), *box,
+        *(carry if name == "b" else ()))
+    left, right = side(queries, "a"), side(c, "b")
     for k in boxes:
         left = left.withColumn(k, F.explode(F.array(F.col(k) - 1, F.col(k), F.col(k) + 1)))
     gaps = [F.col(f"_a{i}").cast("double") - F.col(f"_b{i}") for i in range(len(coords))]
     distance = F.sqrt(sum((g * g for g in gaps[1:]), gaps[0] * gaps[0]))
-    return left.join(right, boxes).filter(distance <= radius).select("a", "b", "w")
+    if mismatch:
+        n = len(coords)
+        distance = distance + F.when(F.col(f"_a{n}").eqNullSafe(F.col(f"_b{n}")), 0.0).otherwise(mismatch[1])
+    return left.join(right, boxes).withColumn("distance", distance).filter(F.col("distance") <= radius).select(
+        "a", "b", "distance", *carry)
+
+
+def knn_lists(c: DataFrame, coords: Sequence[str], k: int, mismatch: tuple[str, float] | None = None) -> DataFrame:
+    """``(cell, cand)``: each cell's ``k + 1`` nearest ``(d, id)``, its own
+    ids (at distance 0) included, ties broken by smaller id.
+
+    Removing a point itself from its cell's list leaves its exact k nearest
+    other points.  The search radius starts near the mean spacing of cells
+    and doubles for those that haven't found enough points yet, so a round
+    compares a cell with few more points than it needs.  ``c`` must keep at
+    least ``k + 1`` ids; cells with a null coordinate have no neighbours and
+    are left out.
+    """
+    c = cut_lineage(c.dropna(subset=list(coords)))
+    size = c.agg(F.count(F.lit(1)).alias("n"), F.sum("w").alias("points"),
+                 *[(F.max(x) - F.min(x)).cast("double").alias(f"span{i}") for i, x in enumerate(coords)]).first()
+    need = min(k + 1, size["points"] or 0)
+    spans = [size[f"span{i}"] or 0.0 for i in range(len(coords))]
+    farthest = math.hypot(*spans) + (mismatch[1] if mismatch else 0.0)
+    radius = max(spans) / max(1, size["n"]) ** (1 / len(coords)) or 1.0
+    slack = 10.0 ** (1 - TIE_DECIMALS)
+    nearest = Window.partitionBy("a").orderBy(F.round("d", TIE_DECIMALS), "id")
+    waiting, found = c, []
+    while True:
+        near = _near(waiting, c, coords, radius + slack, ("ids",), mismatch)
+        ranked = near.select("a", F.col("distance").alias("d"), F.explode("ids").alias("id")).withColumn(
+            "rank", F.row_number().over(nearest)).filter(F.col("rank") <= need)
+        lists = ranked.groupBy(F.col("a").alias("cell")).agg(F.sort_array(F.collect_list(F.struct("rank", "d", "id"))).alias("r"))
+        settled = (F.size("r") == need) & (F.element_at("r", -1)["d"] <= radius)
+        lists = cut_lineage(lists.select(
+            "cell", F.transform("r", lambda x: F.struct(x["d"].alias("d"), x["id"].alias("id"))).alias("cand"),
+            (settled | F.lit(radius > farthest)).alias("settled")))
+        found.append(lists.filter("settled").drop("settled"))
+        rest = lists.filter("not settled").select("cell")
+        if rest.isEmpty():
+            break
+        waiting, radius = c.join(rest, "cell", "left_semi"), 2 * radius
+    out = found[0]
+    for part in found[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def count_within(c: DataFrame, coords: Sequence[str], radius: float) -> DataFrame:
     """``(cell, within)``: points (own cell included) at distance <= radius."""
-    return _near(c, coords, radius).groupBy(F.col("a").alias("cell")).agg(F.sum("w").cast("long").alias("within"))
+    return _near(c, c, coords, radius).groupBy(F.col("a").alias("cell")).agg(F.sum("w").cast("long").alias("within"))
 
 
 def pairs_within(c: DataFrame, coords: Sequence[str], radius: float, flag: str | None = None) -> DataFrame:
     """Cell pairs ``(a, b)`` with ``a != b`` at distance <= radius (a radius
     join), optionally only between cells whose boolean ``flag`` is set."""
-    return _near(c.filter(flag) if flag else c, coords, radius).filter("a != b").select("a", "b")
-
+    c = c.filter(flag) if flag else c
+    return _near(c, c, coords, radius).filter("a != b").select("a", "b")
 
-def cluster_distance_sums(c: DataFrame, coords: Sequence[str], label: str) -> DataFrame:
-    """``(cell, label, sums)`` where ``sums[j]`` is the total distance from
-    the cell's points to every point of cluster ``j`` (labels 0..k-1)."""
-    bc, _ = broadcast_cells(c, coords, extra=[label])
 
-    def fn(pdf, allc):
-        return _chunked(pdf, lambda part: one(part, allc))
+def _distance_sums(queries: DataFrame, c: DataFrame, coords: Sequence[str], label: str) -> DataFrame:
+    """``(cell, other, total)``: summed distances from a query cell to all
+    points with label ``other``.
 
-    def one(pdf, allc):
-        xy = pdf[list(coords)].to_numpy(dtype=np.float64)
-        d = distances(xy, allc["xy"]) * allc["w"][None, :]
-        labels = allc[label].astype(np.int64)
-        k = int(labels.max()) + 1 if len(labels) else 0
-        sums = np.zeros((len(pdf), k))
-        for j in range(k):
-            sums[:, j] = d[:, labels == j].sum(axis=1)
-        return pd.DataFrame({"cell": pdf["cell"].astype("int64"), label: pdf[label].astype("int64"),
-                             "sums": [list(map(float, r)) for r in sums]})
-
-    return map_cells(c, coords, bc, fn, f"cell long, {label} long, sums array<double>")
+    The work is quadratic by definition.  Query blocks meet blocks of ``c``
+    one pair at a time, so memory depends on the block size alone.
+    """
+    blocks = max(1, math.ceil(c.count() / BLOCK))
+    own = F.pmod(F.xxhash64("cell"), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    xs = [F.col(x).cast("double").alias(x) for x in coords]
+    left = queries.select("cell", *xs, own.alias("a"), every.alias("b"))
+    right = c.select(*xs, F.col("w").cast("double").alias("w"), F.col(label).cast("long").alias("other"), own.alias("b"), every.alias("a"))
+
+    def meet(one: pd.DataFrame, many: pd.DataFrame) -> pd.DataFrame:
+        if not len(one) or not len(many):
+            return pd.DataFrame({"cell": [], "other": [], "total": []})
+        many = many.sort_values("other")
+        labels, starts = np.unique(many["other"].to_numpy(), return_index=True)
+        theirs, weight, mine = many[list(coords)].to_numpy(), many["w"].to_numpy(), one[list(coords)].to_numpy()
+        totals = []
+        for at in range(0, len(mine), CHUNK):
+            gap = mine[at:at + CHUNK, None, :] - theirs[None, :, :]
+            totals.append(np.add.reduceat(np.sqrt((gap * gap).sum(axis=2)) * weight, starts, axis=1))
+        return pd.DataFrame({"cell": np.repeat(one["cell"].to_numpy(), len(labels)), "other": np.tile(labels, len(one)),
+                             "total": np.concatenate(totals).ravel()})
+
+    met = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInPandas(meet, "cell long, other long, total double")
+    return met.groupBy("cell", "other").agg(F.sum("total").alias("total"))
+
+
+def silhouettes(c: DataFrame, coords: Sequence[str], label: str, queries: DataFrame | None = None) -> DataFrame:
+    """``(cell, w, silhouette)`` of the points in each cell, or in the cells
+    ``queries`` of ``c``, among all labelled points.
+
+    A point alone in its cluster scores 0; with a single cluster the value
+    is null.
+    """
+    queries = c if queries is None else queries
+    sizes = c.groupBy(F.col(label).cast("long").alias("other")).agg(F.sum("w").alias("n"))
+    sums = _distance_sums(queries, c, coords, label).join(sizes, "other")
+    own = F.col("other") == F.col(label)
+    per = queries.select("cell", "w", label).join(sums, "cell").groupBy("cell", "w").agg(
+        F.max(F.when(own, F.col("n"))).alias("own"),
+        F.max(F.when(own & (F.col("n") > 1), F.col("total") / (F.col("n") - 1))).alias("near"),
+        F.min(F.when(~own, F.col("total") / F.col("n"))).alias("far"))
+    widest = F.greatest("near", "far")
+    value = F.when(F.col("far").isNull(), F.lit(None)).when((F.col("own") > 1) & (widest > 0), (F.col("far") - F.col("near")) / widest)
+    return per.select("cell", "w", value.otherwise(0.0).cast("double").alias("silhouette"))
+
+
+def mean_silhouette(c: DataFrame, coords: Sequence[str], label: str) -> float | None:
+    """Exact mean silhouette over all points; None below two clusters."""
+    s = silhouettes(c, coords, label)
+    return s.agg((F.sum(F.col("w") * F.col("silhouette")) / F.sum("w"))).first()[0]

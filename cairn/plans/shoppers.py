@@ -82,12 +82,7 @@ def shopper_kmeans(spark: SparkSession, sf_dir: str, k: int = 5, out: str | None
 
 
 def _silhouette(c: DataFrame, centres: np.ndarray) -> float | None:
-    lab = c.withColumn("label", clustering.nearest(XY, centres).cast("long"))
-    sums = neighbors.cluster_distance_sums(lab, XY, "label").join(lab.select("cell", "w"), "cell").collect()
-    sizes = {}
-    for r in lab.groupBy("label").agg(F.sum("w").alias("n")).collect():
-        sizes[r["label"]] = r["n"]
-    return clustering.silhouette_from_sums(((r["w"], r["label"], r["sums"]) for r in sums), sizes)
+    return neighbors.mean_silhouette(c.withColumn("label", clustering.nearest(XY, centres).cast("long")), XY, "label")
 
 
 def shopper_k_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -125,10 +120,10 @@ def shopper_gmm(spark: SparkSession, sf_dir: str, k: int = 5, seed: int = 42) ->
         "component int, weight double, income double, score double, size long")
 
 
-def shopper_cluster_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def shopper_cluster_profile(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
     """Raw means and female share per k-means cluster, also scaled across
     clusters by (x - min) / (max - min + 1e-8)."""
-    pts, _, centres, _, _ = fit_kmeans(spark, sf_dir)
+    _, _, centres, _, _ = fit_kmeans(spark, sf_dir, k)
     df = load(spark, sf_dir).select(
         "*", F.col("annual_income_k").cast("double").alias("income"),
         F.col("spending_score").cast("double").alias("score")).withColumn("centre", clustering.nearest(XY, centres))
@@ -262,23 +257,13 @@ def shopper_cluster_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     pts, c, centres, _, _ = fit_kmeans(spark, sf_dir)
     km = pts.withColumn("label", clustering.nearest(XY, centres).cast("long"))
     db = shopper_dbscan(spark, sf_dir).filter(F.col("cluster_id") >= 0)
-    db = db.join(pts, "customer_id").select("customer_id", *XY, F.col("cluster_id").alias("raw"))
-    # Renumber DBSCAN clusters 0..k-1 (one row per cluster in this window).
-    ids = db.select("raw").distinct().withColumn("label", (F.row_number().over(Window.orderBy("raw")) - 1).cast("long"))
-    db = db.join(ids, "raw")
+    db = db.join(pts, "customer_id").select("customer_id", *XY, F.col("cluster_id").alias("label"))
     rows = []
     for name, lab in (("kmeans", km), ("dbscan", db)):
         lab = lab.persist()
         n = lab.count()
-        cl = neighbors.cells(lab, "customer_id", XY, label="label")
-        sizes = {r["label"]: r["n"] for r in lab.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-        k = len(sizes)
-        if k >= 2:
-            sums = neighbors.cluster_distance_sums(cl, XY, "label").join(cl.select("cell", "w"), "cell").collect()
-            sil = clustering.silhouette_from_sums(((r["w"], r["label"], r["sums"]) for r in sums), sizes)
-            dbi, chi, _ = clustering.davies_bouldin_calinski(lab, XY, "label")
-        else:
-            sil = dbi = chi = None
+        sil = neighbors.mean_silhouette(neighbors.cells(lab, "customer_id", XY, label="label"), XY, "label")
+        dbi, chi, k = clustering.davies_bouldin_calinski(lab, XY, "label")
         rows.append((name, k, n, sil, dbi, chi))
     return spark.createDataFrame(rows, "labeling string, clusters int, rows long, silhouette double, "
                                        "davies_bouldin double, calinski_harabasz double")
@@ -290,13 +275,12 @@ def shopper_silhouette_sampled(spark: SparkSession, sf_dir: str, anchors: int =
     pts, c, centres, _, _ = fit_kmeans(spark, sf_dir)
     lab = pts.withColumn("label", clustering.nearest(XY, centres).cast("long"))
     chosen = lab.withColumn("_h", seeded_hash(["customer_id"], SAMPLE_SEED)).orderBy("_h", "customer_id").limit(anchors)
-    cl = neighbors.cells(lab, "customer_id", XY, label="label")
-    sizes = {r["label"]: r["n"] for r in lab.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    sums = neighbors.cluster_distance_sums(cl, XY, "label")
-    per_anchor = chosen.join(cl.select("cell", *XY, "label"), XY + ["label"]).join(sums.drop("label"), "cell")
-    rows = [(1, r["label"], r["sums"]) for r in per_anchor.select("label", "sums").collect()]
-    est = clustering.silhouette_from_sums(rows, sizes)
-    return spark.createDataFrame([(len(rows), est)], "anchors long, silhouette double")
+    cl = neighbors.cells(lab, "customer_id", XY, label="label").persist()
+    held = chosen.select(*XY, "label").join(cl.select("cell", *XY, "label"), [*XY, "label"]).groupBy("cell").agg(
+        F.count(F.lit(1)).alias("anchors")).persist()
+    scored = neighbors.silhouettes(cl, XY, "label", cl.join(held, "cell", "left_semi")).join(held, "cell")
+    return scored.agg(F.sum("anchors").alias("anchors"),
+                      (F.sum(F.col("anchors") * F.col("silhouette")) / F.sum("anchors")).alias("silhouette"))
 
 
 def shopper_radius_pairs(spark: SparkSession, sf_dir: str, radius: float = 2.0) -> DataFrame:
@@ -328,60 +312,12 @@ def shopper_mixed_distance(spark: SparkSession, sf_dir: str, gamma: float = 0.5)
     """Nearest other shopper under Euclidean distance on standardised
     numbers plus 0.5 per gender mismatch, ties to the smaller id."""
     df, zc = _mixed_frame(spark, sf_dir)
-    genders = sorted(r[0] for r in df.select("g").distinct().collect())
-    # Gender becomes one more coordinate whose difference is 0 or gamma;
-    # since the mismatch is added to (not inside) the Euclidean part, the
-    # search runs per gender pair and keeps the best of the two cases.
-    best = None
-    for ga in genders:
-        a = df.filter(F.col("g") == ga)
-        for gb in genders:
-            b = df.filter(F.col("g") == gb)
-            add = 0.0 if ga == gb else gamma
-            c = neighbors.cells(b, "customer_id", zc, keep_ids=2).persist()
-            lists = _nearest_from(a, c, zc, add)
-            best = lists if best is None else best.unionByName(lists)
-    w = Window.partitionBy("customer_id").orderBy(F.round("distance", 9), "nearest_id")
-    return best.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
-
-
-def _nearest_from(a: DataFrame, c: DataFrame, zc, add: float) -> DataFrame:
-    """For each row of ``a``, the nearest other point of cell table ``c``."""
-    import json
-
-    import pandas as pd
-
-    bc, _ = neighbors.broadcast_cells(c.withColumn("ids_s", F.to_json("ids")), zc, extra=["ids_s"])
-
-    def run(batches):
-        allc = bc.value
-        ids = [json.loads(s) for s in allc["ids_s"]]
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            xy = pdf[zc].to_numpy(dtype=np.float64)
-            out_id, out_n, out_d = [], [], []
-            for i in range(len(pdf)):
-                d = neighbors.distances(xy[i:i + 1], allc["xy"])[0]
-                me = int(pdf["customer_id"].iloc[i])
-                best = None
-                for j in np.argsort(d, kind="stable"):
-                    # Distances equal to 1e-9 are ties: floating rounding of
-                    # the standardised values must not decide the neighbour.
-                    if best is not None and round(float(d[j]), 9) > best[0]:
-                        break
-                    others = [p for p in ids[j] if p != me]
-                    if others:
-                        cand = (round(float(d[j]), 9), int(others[0]), float(d[j]))
-                        if best is None or cand[:2] < best[:2]:
-                            best = cand
-                if best is not None:
-                    out_id.append(me)
-                    out_n.append(best[1])
-                    out_d.append(best[2] + add)
-            yield pd.DataFrame({"customer_id": out_id, "nearest_id": out_n, "distance": out_d})
-
-    return a.select("customer_id", *zc).mapInPandas(run, "customer_id long, nearest_id long, distance double")
+    c = neighbors.cells(df, "customer_id", zc, keep_ids=2, label="g").persist()
+    lists = neighbors.knn_lists(c, zc, 1, mismatch=("g", gamma))
+    others = F.filter("cand", lambda x: x["id"] != F.col("customer_id"))
+    return df.join(c.select("cell", *zc, "g"), [*zc, "g"]).join(lists, "cell").select(
+        "customer_id", F.get(others, F.lit(0)).alias("n")).filter("n is not null").select(
+        "customer_id", F.col("n.id").alias("nearest_id"), F.col("n.d").alias("distance"))
 
 
 SHOPPER_MIXED_DISTANCE_SQL = """
@@ -398,14 +334,15 @@ QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY round(distance, 9),
 
 
 def shopper_kprototypes(spark: SparkSession, sf_dir: str, k: int = 5, gamma: float = 0.5,
-                        max_iter: int = 100) -> DataFrame:
+                        max_iter: int = 1000) -> DataFrame:
     """k-prototypes on standardised age, income and score plus gender.
 
     Start (density based, after Cao): the first prototype is the row of the
     most frequent gender closest to the numeric mean; each next one
     maximises ``density x min cost`` to those chosen.  Then assign to the
     lowest cost (ties to the lower index) and move prototypes to means and
-    modes (ties to the smaller value) until nothing changes.
+    modes (ties to the smaller value) until nothing changes.  A fit that is
+    still moving after ``max_iter`` rounds is an error.
     """
     df, zc = _mixed_frame(spark, sf_dir)
     df = df.persist()
@@ -436,9 +373,13 @@ def shopper_kprototypes(spark: SparkSession, sf_dir: str, k: int = 5, gamma: flo
             F.min_by("g", F.struct(-F.col("gn"), F.col("g"))).alias("mode"))
         got = {r["j"]: r for r in num.join(modes, "j").collect()}
         new = [([got[j][c] for c in zc], got[j]["mode"]) if j in got else protos[j] for j in range(k)]
-        if new == protos:
-            break
+        # Sums of doubles depend on the order in which partitions arrive.
+        still = all(g == h and np.allclose(a, b, rtol=0, atol=1e-12) for (a, g), (b, h) in zip(new, protos))
         protos = new
+        if still:
+            break
+    else:
+        raise RuntimeError(f"prototypes still move after {max_iter} rounds")
     lab = df.withColumn("a", assign(protos))
     res = {r["j"]: r for r in lab.groupBy(F.col("a.j").alias("j")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("a.c").alias("cost")).collect()}
@@ -451,7 +392,7 @@ def shopper_kprototypes(spark: SparkSession, sf_dir: str, k: int = 5, gamma: flo
 def shopper_segmentation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whole segmentation as one report ``(step, item, metric, value)``:
     the k sweep and chosen k, silhouettes of k-means and DBSCAN, and the
-    k-means cluster profile."""
+    profile of the clusters at the chosen k."""
     parts = []
     sweep = shopper_k_sweep(spark, sf_dir)
     parts.append(sweep.select(F.lit("k_sweep").alias("step"), F.col("k").cast("string").alias("item"),
@@ -461,7 +402,7 @@ def shopper_segmentation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     q = shopper_cluster_quality(spark, sf_dir)
     parts.append(q.select(F.lit("compare").alias("step"), F.col("labeling").alias("item"),
                           F.lit("silhouette").alias("metric"), F.col("silhouette").alias("value")))
-    prof = shopper_cluster_profile(spark, sf_dir)
+    prof = shopper_cluster_profile(spark, sf_dir, sweep.filter("chosen").first()["k"])
     for m in ("size", "age", "income", "score", "female_share"):
         parts.append(prof.select(F.lit("profile").alias("step"), F.col("centre").cast("string").alias("item"),
                                  F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")))
