@@ -106,13 +106,11 @@ def find_secrets(text: str | None, threshold: float = NOVELTY) -> list[tuple[int
         word = m[1]
         if start < reach or word.isalpha() and (word.islower() or word.isupper()) or len({*word}) < 8:
             continue
-        # A long candidate is as random as its parts.
-        if novelty(text[max(0, start - AROUND) : start], word[:4096], text[end : end + AROUND]) >= threshold:
+        if novelty(text[max(0, start - AROUND) : start], word, text[end : end + AROUND]) >= threshold:
             spans.append((start, end, "novel"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-
 def scan_secrets(docs: DataFrame, threshold: float = NOVELTY) -> DataFrame:
     """``doc_id`` and ``spans``, an array of ``(start, end, kind)``, for each row.
 
