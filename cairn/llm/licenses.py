@@ -164,7 +164,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         "_text", F.when(clue, F.when(F.col("text").rlike(GATE), F.regexp_replace(spaced, " +", " "))))
     any_phrase = "|".join(p for p, _ in PHRASES)
     words_in = lambda c: F.length(c) - F.length(F.replace(c, F.lit(" "), F.lit(""))) - 1
-    before = lambda how: F.regexp_extract("_text", f"^(.*{how} )(?:{any_phrase}) ", 1)
+    before = lambda how: F.regexp_extract("_text", f"(?s)^(.*{how} )(?:{any_phrase}) ", 1)
     counts = [F.coalesce(F.regexp_count("_text", F.lit(f"(?<= ){p}(?= )")), F.lit(0)) for p, _ in PHRASES]
     found = gated.withColumn("_counts", F.array(*counts)).withColumn(
         "_first", before("?")).withColumn("_last", before("")).withColumn(
