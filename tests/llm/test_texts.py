@@ -62,11 +62,12 @@ def test_masked_text(spark):
 
 def test_licenses(spark):
     texts = ["Under the GNU Lesser General Public License, version 2.1; all rights reserved", "CC.BY cc by occ by",
-             "Released under the MIT License.", None, "", "?!"]
+             "Released under the MIT License.", None, "", "?!", "a\u2028b cc by"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, labels string")
     out = [(r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels, r.labels) for r in licenses.scan_licenses(docs).collect()]
     assert out == [(13, 2, 4, 10, "gpl,reserved", "gpl,lgpl-2.1,reserved"), (6, 2, 0, 2, "cc-by", "cc-by"),
-                   (5, 0, None, None, "", "mit"), (0, 0, None, None, "", ""), (0, 0, None, None, "", ""), (0, 0, None, None, "", "")]
+                   (5, 0, None, None, "", "mit"), (0, 0, None, None, "", ""), (0, 0, None, None, "", ""), (0, 0, None, None, "", ""),
+                   (3, 1, 1, 1, "cc-by", "cc-by")]
 
 
 def test_pseudonyms_keep_format_and_links(spark):
