@@ -217,12 +217,15 @@ FROM d GROUP BY 1, 2
 
 # ------------------------------------------------------------ admissions
 
-def decide_signups(req: DataFrame, activities: DataFrame, members: DataFrame) -> DataFrame:
+def decide_signups(req: DataFrame, activities: DataFrame, members: DataFrame,
+                   admitted: DataFrame | None = None) -> DataFrame:
     """Admission decisions for requests taken in ``(requested_at, request_id)``
     order within each activity.
 
     Checks, first failure wins: unknown activity, unknown user, not exactly
     a student, past the deadline, capacity reached, user already admitted.
+    ``admitted`` holds the ``(registration_id, user_id)`` of earlier
+    admissions, which use up capacity and make further requests repeats.
     """
     acts = activities.select(
         "registration_id", F.col("type").alias("_type"), F.col("max_participants").alias("_cap"),
@@ -238,16 +241,24 @@ def decide_signups(req: DataFrame, activities: DataFrame, members: DataFrame) ->
     r = r.withColumn("_reason0", reason0)
     eligible = F.col("_reason0").isNull()
     first = Window.partitionBy("registration_id", "user_id", eligible).orderBy("requested_at", "request_id")
-    r = r.withColumn("_f", F.when(eligible & (F.row_number().over(first) == 1), 1).otherwise(0))
+    r = r.withColumn("_new", eligible & (F.row_number().over(first) == 1))
+    if admitted is None:
+        r = r.withColumn("_taken", F.lit(0))
+    else:
+        held = admitted.select("registration_id", "user_id", F.lit(True).alias("_held")).distinct()
+        taken = held.groupBy("registration_id").agg(F.count(F.lit(1)).alias("_taken"))
+        r = r.join(held, ["registration_id", "user_id"], "left").join(taken, "registration_id", "left").withColumn(
+            "_new", F.col("_new") & F.col("_held").isNull()).fillna(0, subset=["_taken"])
+    r = r.withColumn("_f", F.col("_new").cast("int"))
     r = r.withColumn("_t", F.unix_micros(F.col("requested_at").cast("timestamp")))
     r = running_totals(r, "_t", ["_f"], by=["registration_id"], then_by=["request_id"])
     capped = F.col("_cap").isNotNull() & (F.col("_cap") > 0)
-    before = F.col("cum__f") - F.col("_f")
-    admitted = eligible & (F.col("_f") == 1) & (~capped | (F.col("cum__f") <= F.col("_cap")))
+    before = F.col("_taken") + F.col("cum__f") - F.col("_f")
+    accepted = eligible & (F.col("_f") == 1) & (~capped | (before < F.col("_cap")))
     full = eligible & capped & (before >= F.col("_cap"))
-    reason = (F.when(~eligible, F.col("_reason0")).when(admitted, F.lit(None))
+    reason = (F.when(~eligible, F.col("_reason0")).when(accepted, F.lit(None))
               .when(full, "full").otherwise("repeat"))
-    status = F.when(admitted, F.when(F.col("_type") == "registration", "signed_up").otherwise("checked_in")) \
+    status = F.when(accepted, F.when(F.col("_type") == "registration", "signed_up").otherwise("checked_in")) \
         .otherwise("rejected")
     return r.select("request_id", "registration_id", "user_id", "requested_at",
                     status.alias("status"), reason.alias("reason"))
