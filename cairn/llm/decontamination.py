@@ -1,10 +1,13 @@
 """Find benchmark passages in documents, edited copies included.
 
-Sequences of four words that a test item shares with a document are seeds.
-Of neighbouring seeds the one that fewest documents have is used, so common
-phrases don't flood the search and no copied stretch goes without a seed.
-Around its seeds a document's words are aligned with the item by
-Smith-Waterman, which tolerates replaced, added and missing words.
+Three words that a test item shares with a document are a seed; one word may
+stand before the last of them, in either text.  Every passage is aligned with
+every item that it shares enough seeds with, by Smith-Waterman, which
+tolerates replaced, added and missing words.
+
+An aligned copy with M equal words and C errors has at least M - C - 2 seeds.
+If words were only replaced or left out, a score of one half makes this a
+third of the item's length less two, so even every third word may differ.
 """
 
 from __future__ import annotations
@@ -13,21 +16,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm.words import PUNCTUATION, shingles, slices, word_hashes
+from cairn.llm.words import PUNCTUATION, mix, odd_multipliers, slices, word_hashes
 from cairn.session import cut_lineage
 from cairn.sources.tables import read_table
 
-SEED_WORDS = 4
-#: Neighbouring seeds of which the rarest is used.
-CHOICE = 2
+#: Places of a seed's words, counted from its first.
+SHAPES = ((0, 1, 2), (0, 1, 3))
+#: Items of fewer words can't be told from chance.
+LEAST_WORDS = 4
+#: Items from this length on share two seeds with each copy, shorter ones one.
+TWO_SEEDS_FROM = 12
 #: Share of an item's best possible alignment from which a text is contaminated.
 THRESHOLD = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Bits of the filter that every task gets; its size doesn't depend on the data.
-FILTER_BITS = 22
+FILTER_BITS = 24
 
 
 def align(items: list[np.ndarray], texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -56,12 +62,19 @@ def align(items: list[np.ndarray], texts: list[np.ndarray]) -> tuple[np.ndarray,
     return best / np.maximum(1, MATCH * lengths), end
 
 
-def _seeds(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word hashes and seed hashes of each text; none for texts below four words."""
+def _seeds(column: pa.Array) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """Word hashes of each text, and its seeds of each shape by first word."""
     words, bounds = word_hashes(column, PUNCTUATION, latin=True)
-    grams, cuts = shingles(words, bounds, SEED_WORDS)
-    for s, e, a, b in zip(bounds, bounds[1:], cuts, cuts[1:]):
-        yield words[s:e], grams[a:b] if e - s >= SEED_WORDS else grams[:0]
+    padded = np.concatenate([words, np.zeros(SHAPES[-1][-1], np.uint64)])
+    factors = odd_multipliers(len(SHAPES[0]), 11)
+    grams = [mix(sum(padded[k : k + len(words)] * f for k, f in zip(shape, factors))) for shape in SHAPES]
+    for s, e in zip(bounds, bounds[1:]):
+        yield words[s:e], [g[s : max(s, e - shape[-1])] for g, shape in zip(grams, SHAPES)]
+
+
+def _pack(words: np.ndarray) -> bytes:
+    """Half of each hash, which is enough to compare two passages."""
+    return (words >> np.uint64(32)).astype(np.uint32).tobytes()
 
 
 def item_seeds(items: DataFrame) -> DataFrame:
@@ -69,9 +82,10 @@ def item_seeds(items: DataFrame) -> DataFrame:
     def read(batches):
         for part in (p for b in batches for p in slices(b, "text")):
             found = list(_seeds(part["text"]))
+            seeds = [np.concatenate(g).view(np.int64) if len(w) >= LEAST_WORDS else [] for w, g in found]
             yield pa.RecordBatch.from_arrays([
-                part["item_id"], pa.array([w.tobytes() for w, _ in found], pa.binary()),
-                pa.array([g.view(np.int64) for _, g in found], pa.list_(pa.int64()))], ["item_id", "item", "seeds"])
+                part["item_id"], pa.array([_pack(w) for w, _ in found], pa.binary()),
+                pa.array(seeds, pa.list_(pa.int64()))], ["item_id", "item", "seeds"])
 
     return items.select("item_id", "text").mapInArrow(read, "item_id long, item binary, seeds array<long>")
 
@@ -79,19 +93,23 @@ def item_seeds(items: DataFrame) -> DataFrame:
 def passages(docs: DataFrame, seen: np.ndarray, reach: int) -> DataFrame:
     """Parts of texts within ``reach`` words of a seed that passes the filter ``seen``.
 
-    Returns ``doc_id``, ``text_key``, ``start`` (a word number), ``words`` and ``seeds``.
+    ``seen`` holds packed bits.  Returns ``doc_id``, ``text_key``, ``start``
+    (a word number), ``words`` and ``seeds``.
     """
     def search(batches):
+        known = np.unpackbits(seen).view(bool)
         for part in (p for b in batches for p in slices(b, "text")):
             rows = []
             for doc_id, key, (words, grams) in zip(part["doc_id"], part["text_key"], _seeds(part["text"])):
-                at = np.flatnonzero(seen[grams >> np.uint64(64 - FILTER_BITS)])
+                hits = [np.flatnonzero(known[g >> np.uint64(64 - FILTER_BITS)]) for g in grams]
+                at = np.unique(np.concatenate(hits))
                 if not len(at):
                     continue
                 for run in np.split(at, np.flatnonzero(np.diff(at) > 2 * reach) + 1):
-                    start, end = max(0, run[0] - reach), run[-1] + SEED_WORDS + reach
-                    rows.append((doc_id.as_py(), key.as_py(), int(start), words[start:end].tobytes(),
-                                 np.unique(grams[run]).view(np.int64)))
+                    start, end = max(0, run[0] - reach), run[-1] + SHAPES[-1][-1] + 1 + reach
+                    own = [g[h[(h >= run[0]) & (h <= run[-1])]] for g, h in zip(grams, hits)]
+                    rows.append((doc_id.as_py(), key.as_py(), int(start), _pack(words[start:end]),
+                                 np.unique(np.concatenate(own)).view(np.int64)))
             types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
@@ -107,7 +125,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = THR
     Returns ``doc_id``, ``text_key``, ``item_id``, ``score`` (0 to 1) and
     ``end_word``, where the best alignment ends.  Null and empty texts hold
     nothing, and items of fewer than four words can't be told from chance and
-    are not searched.  Repeated rows are reported once.
+    are not searched.  Repeated rows are reported once.  Only a copy that
+    scores less than ``0.5 + 2 / words of the item`` because of words put in
+    between, or one of an item of less than nine words, can lack seeds.
     """
     tests = cut_lineage(item_seeds(items))
     reach = tests.agg(F.max(F.length("item"))).first()[0] or 0
@@ -115,15 +135,15 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = THR
     bits = tests.select(F.explode("seeds").alias("seed")).select(
         F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("bit")).distinct()  # at most 2 ** FILTER_BITS
     seen[bits.toPandas()["bit"].to_numpy(dtype=np.int64)] = True
-    found = cut_lineage(passages(docs, seen, reach // 8))
-
-    spread = found.select(F.explode("seeds").alias("seed")).groupBy("seed").agg(F.count(F.lit(1)).alias("texts"))
-    listed = tests.select("item_id", F.posexplode("seeds").alias("place", "seed")).join(spread, "seed", "left")
-    ahead = Window.partitionBy("item_id").orderBy("place").rowsBetween(0, CHOICE - 1)
-    rare = listed.filter("texts is not null").select("item_id", F.min(F.struct("texts", "place", "seed")).over(ahead)["seed"].alias("seed")).distinct()
-
-    pairs = found.select("doc_id", "text_key", "start", F.explode("seeds").alias("seed")).join(rare, "seed").select(
-        "doc_id", "text_key", "start", "item_id").distinct()
+    found = cut_lineage(passages(docs, np.packbits(seen), reach // 4))
+
+    # An item's repeated seeds count each, as they do in a copy.
+    needed = F.when(F.length("item") >= 4 * TWO_SEEDS_FROM, 2).otherwise(1)
+    listed = tests.select("item_id", needed.alias("needed"), F.explode("seeds").alias("seed")).groupBy(
+        "item_id", "needed", "seed").agg(F.count(F.lit(1)).alias("times"))
+    pairs = found.select("doc_id", "text_key", "start", F.explode("seeds").alias("seed")).join(listed, "seed").groupBy(
+        "doc_id", "text_key", "start", "item_id", "needed").agg(F.sum("times").alias("shared")).filter(
+        "shared >= needed").select("doc_id", "text_key", "start", "item_id").distinct()
     meet = pairs.join(found.select("text_key", "start", "words").dropDuplicates(["text_key", "start"]), ["text_key", "start"])
     meet = meet.join(tests.select("item_id", "item").dropDuplicates(["item_id", "item"]), "item_id")
 
@@ -131,7 +151,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = THR
         for batch in batches:
             for at in range(0, batch.num_rows, 128):
                 part = batch.slice(at, 128)
-                unpack = lambda name: [np.frombuffer(x.as_py(), np.uint64) for x in part[name]]
+                unpack = lambda name: [np.frombuffer(x.as_py(), np.uint32) for x in part[name]]
                 score, end = align(unpack("item"), unpack("words"))
                 yield pa.RecordBatch.from_arrays([
                     part["doc_id"], part["text_key"], part["item_id"], pa.array(score, pa.float64()),

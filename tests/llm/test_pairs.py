@@ -75,3 +75,17 @@ def test_edited_copies_of_test_items_are_found(spark):
     kept = decontamination.drop_contaminated(docs, tests)
     assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 4, 5, 6]
     assert decontamination.drop_contaminated(docs, tests.limit(0)).count() == len(rows)
+
+
+def test_edited_copies_are_found_beside_verbatim_ones(spark):
+    random.seed(4)
+    vocabulary = ["".join(random.choices("abcdefghij", k=5)) for _ in range(3000)]
+    item = random.choices(vocabulary, k=40)
+    prose = lambda: " ".join(random.choices(vocabulary, k=100))
+    # Deliberately changed copies: every third, fourth or fifth word is another one, missing or added.
+    change = lambda n, new: " ".join(new(w) if i % n == n - 1 else w for i, w in enumerate(item))
+    edits = [change(n, new) for n in (3, 4, 5) for new in (lambda w: "changed", lambda w: "", lambda w: f"added {w}")]
+    rows = list(enumerate([f"{prose()} {text} {prose()}" for text in [" ".join(item)] * 3 + edits] + [prose()]))
+    out = decontamination.find_contamination(spark.createDataFrame(rows, "doc_id long, text string"),
+                                             spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert sorted(r.doc_id for r in out.collect()) == list(range(12))
