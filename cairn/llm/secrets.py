@@ -31,8 +31,14 @@ KINDS = ("assign", "access", "hex", "novel")
 
 CONTEXT = ("passphrase", "pwd", "private", "credential", "auth", "bearer", "session", "signature", "signing",
            "client_id", "access", "account", "secret", "token", "key")
-SENSITIVE = re.compile(
-    "(?:" + "|".join(CONTEXT) + r")[^\n]{0,24}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{16,})", re.IGNORECASE | re.ASCII)
+#: A sensitive word that ends at most 24 characters before a candidate, in its line.
+NEAR = 24
+SENSITIVE = re.compile("(?:" + "|".join(CONTEXT) + rf")[^\n]{{0,{NEAR}}}\Z", re.IGNORECASE | re.ASCII)
+#: Runs without a break, and the names and values that equals signs part in them.
+RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+PART = re.compile(r"[A-Za-z0-9+/_-]{16,}=*")
+#: Names before a value, in one case and without digits.
+NAME = re.compile(r"(?:[a-z_-]+|[A-Z_-]+)=+(?=[A-Za-z0-9+/_-])")
 
 #: Words and endings of identifiers, and fragments of code and configuration.
 DICTIONARY = """
@@ -99,15 +105,25 @@ def find_secrets(text: str | None, threshold: float = NOVELTY) -> list[tuple[int
         return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
     known = sorted((s, e) for s, e, _ in spans)
     at = reach = 0
-    for m in SENSITIVE.finditer(text):
-        start, end = m.span(1)
+
+    def novel(start: int, end: int) -> bool:
+        nonlocal at, reach
         while at < len(known) and known[at][0] < end:
             reach, at = max(reach, known[at][1]), at + 1
-        word = m[1]
+        word = text[start:end]
         if start < reach or word.isalpha() and (word.islower() or word.isupper()) or len({*word}) < 8:
-            continue
-        if novelty(text[max(0, start - AROUND) : start], word, text[end : end + AROUND]) >= threshold:
-            spans.append((start, end, "novel"))
+            return False
+        if not SENSITIVE.search(text[max(0, start - NEAR - max(map(len, CONTEXT))) : start]):
+            return False
+        return novelty(text[max(0, start - AROUND) : start], word, text[end : end + AROUND]) >= threshold
+
+    for run in RUN.finditer(text):
+        # A value alone, or else the whole run, whose parts may be too short.
+        parts = [p.span() for p in PART.finditer(text, *run.span())]
+        found = [p for p in parts if not NAME.match(text, p[0]) and novel(*p)]
+        if not found and run.span() not in parts and novel(*run.span()):
+            found = [run.span()]
+        spans += [(*p, "novel") for p in found]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

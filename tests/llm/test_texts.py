@@ -51,6 +51,10 @@ def test_secrets():
     assert find("AKIA" + "A1" * 8) == [("AKIA" + "A1" * 8, "access")]
     assert find("x" + "0f" * 12) == [("0f" * 12, "hex")]
     assert find("auth header Zx81kfLq09ZmPw3RtYb7Qe5Na2") == [("Zx81kfLq09ZmPw3RtYb7Qe5Na2", "novel")]
+    value = "Zx81kfLq09ZmPw3RtYb7Qe5Na2"
+    for before in ("signing_key=", "export AWS_SECRET_ACCESS_KEY=", "credential=", "https://example.com/?access_key=",
+                   "token for SIGNING_KEY_OF_PRODUCTION="):
+        assert find(f"{before}{value}==\nnext") == [(value + "==", "novel")]
     assert find("the session_configuration_identifier_manager") == find(None) == find("") == []
 
 
