@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.words import odd_multipliers, shingles, slices, word_hashes
@@ -220,20 +220,21 @@ def exact_links(sets: DataFrame, at_least: tuple[int, int]) -> DataFrame:
     return link_groups(block_pairs(sets, ["component"], "digest"), ["component", "a", "b"], compare)
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, at_least: tuple[int, int] = (4, 5)) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row.
+def _row_key() -> list[Column]:
+    """Columns that tell rows of ``doc_id`` and ``text_key`` apart, null ids too; smaller ids come first."""
+    return [F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).cast("long").alias("id"), F.col("text_key")]
 
-    Texts are linked if their sets of ``words``-word shingles have a Jaccard
-    similarity of ``at_least`` (a fraction) or more; a component is what
-    links reach, named by its smallest ``doc_id``, which is the one kept.
-    A text with fewer words is one shingle.  Null, empty and blank texts have
-    no shingles and are kept, each on its own.  Of several rows with the kept
-    id all stay; a component without any id has a null name and is kept.
+
+def grouped_rows(docs: DataFrame, words: int, at_least: tuple[int, int]) -> DataFrame:
+    """``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and ``first_row`` for each row.
+
+    ``first_row`` is the smallest row key of the component, null for texts
+    without shingles.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     rows = cut_lineage(shingle_sets(texts, words, sketched=True))
     classes = rows.filter("digest is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"),
+        F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"), F.min(F.struct(*_row_key())).alias("first_row"),
         F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     classes = cut_lineage(classes)
     groups = connected_components(loose_links(classes, at_least[0] / at_least[1])).withColumnRenamed("node", "digest")
@@ -241,14 +242,44 @@ def near_duplicates(docs: DataFrame, words: int = 5, at_least: tuple[int, int] =
     again = texts.join(wanted.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"])
     sets = shingle_sets(again.select("text"), words, sketched=False)
     found = connected_components(exact_links(sets.join(groups, "digest"), at_least)).withColumnRenamed("node", "digest")
-    named = classes.select("digest", "first_id").join(found, "digest", "left").withColumn(
+    named = classes.select("digest", "first_id", "first_row").join(found, "digest", "left").withColumn(
         "component", F.coalesce("component", "digest"))
-    names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = named.join(names, "component").select("digest", "component_id")
-    return rows.select("doc_id", "n_shingles", "digest").join(named, "digest", "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    names = named.groupBy("component").agg(F.min("first_id").alias("component_id"), F.min("first_row").alias("first_row"))
+    named = named.drop("first_row").join(names, "component").select("digest", "component_id", "first_row")
+    return rows.select("doc_id", "text_key", "n_shingles", "digest").join(named, "digest", "left").select(
+        "doc_id", "text_key", "n_shingles",
+        F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "first_row")
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, at_least: tuple[int, int] = (4, 5)) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row.
+
+    Texts are linked if their sets of ``words``-word shingles have a Jaccard
+    similarity of ``at_least`` (a fraction) or more; a component is what
+    links reach, named by its smallest ``doc_id``, which is the one kept.
+    A text with fewer words is one shingle.  Null, empty and blank texts have
+    no shingles and are kept, each on its own.  Of several rows with the kept
+    id all stay; a component without any id has a null name and is kept.
+    """
+    return grouped_rows(docs, words, at_least).select("doc_id", "n_shingles", "component_id").withColumn(
+        "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, at_least: tuple[int, int] = (4, 5)) -> DataFrame:
+    """Exactly one row of each group of near duplicates, and all rows without words.
+
+    The row with the smallest id stays.  Rows are told apart by id and text,
+    so an id that occurs with another text doesn't drop that too.
+    """
+    rows = grouped_rows(docs, words, at_least).filter("first_row is not null")
+    keys = ["no_id", "id", "text_key"]
+    spare = rows.select(F.struct(*_row_key()).alias("row"), "first_row").filter("row != first_row").select("row.*").distinct()
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", F.xxhash64("text").alias("text_key"),
+                        F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)).alias("has_words"))
+    left = keyed.select("doc", "has_words", *_row_key()).join(spare, keys, "left_anti")
+    # Repeated rows share their key; each row without words gets its own.
+    own = F.when(~F.col("has_words"), F.monotonically_increasing_id())
+    return left.withColumn("own", own).dropDuplicates([*keys, "own"]).select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

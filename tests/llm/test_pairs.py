@@ -89,3 +89,14 @@ def test_edited_copies_are_found_beside_verbatim_ones(spark):
     out = decontamination.find_contamination(spark.createDataFrame(rows, "doc_id long, text string"),
                                              spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
     assert sorted(r.doc_id for r in out.collect()) == list(range(12))
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = lambda w: " ".join(f"{w}{i}" for i in range(30))
+    rows = [(1, text("a")), (1, text("a")), (2, text("a")), (2, text("b")), (None, text("a")), (None, text("c")), (None, text("c")),
+            (None, text("d")), (3, ""), (3, ""), (None, None), (None, None), (4, text("e")), (5, text("e") + " more")]
+    docs = spark.createDataFrame([(t, i, "x") for i, t in rows], "text string, doc_id long, id string")
+    out = setsketch.drop_near_duplicates(docs)
+    assert out.columns == docs.columns
+    wanted = [(1, text("a")), (2, text("b")), (None, text("c")), (None, text("d")), (3, ""), (3, ""), (None, None), (None, None), (4, text("e"))]
+    assert sorted(map(str, ((r.doc_id, r.text) for r in out.collect()))) == sorted(map(str, wanted))
