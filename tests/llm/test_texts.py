@@ -106,3 +106,13 @@ def test_mixture(spark):
     assert mixed.columns == [*docs.columns, "shard"]
     assert mixed.count() == planned.selectExpr("sum(size(shards)) n").first().n
     assert mixing.plan_mix(docs.limit(0)).count() == 0
+
+
+def test_every_license_name_counts(spark):
+    texts = {"Licensed under the GNU Lesser General Public License version 3 or the GNU General Public License version 3": "gpl,gpl-3,lgpl-3",
+             "Copyright 2020 " + "word " * 22 + "MIT License": "copyright,mit", "BSD-3-Clause": "bsd-3",
+             "Released under Apache 2.0": "apache-2.0", "Attribution non-commercial 4.0": "cc-by-nc-4.0",
+             "released under the Acme License, or under the MIT license; available under the Zork licence": "mit,other-license",
+             "released under the MIT license": "mit", "an example of success": ""}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.text: r.labels for r in licenses.scan_licenses(docs).collect()} == texts
