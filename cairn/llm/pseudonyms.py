@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from cairn.sources.tables import read_table
 
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-DATE = r"(?<!\d)\d{4}-\d\d-\d\d(?!\d)"
+#: Year first or last, with one separator throughout.
+DATE = "(?:" + "|".join(
+    rf"(?<!\d)(?<!\d\.)(?:\d{{4}}{s}\d\d{s}\d\d|\d\d?{s}\d\d?{s}\d{{4}})(?!\.?\d)" for s in ("-", "/", r"\.")) + ")"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
-#: Card and account numbers, phone numbers and social security numbers.
-NUMBER = (r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d\d-\d{4}"
-          r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d)")
+#: Card and account numbers, social security numbers, and phone numbers: with
+#: a country code in any grouping, without one in the common groupings.
+NUMBER = (r"(?<!\d)(?:\+(?:[ ./()-]{0,3}\d){8,15}|\d{10,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3})?|\d{4}[ -]\d{6}[ -]\d{4,5}"
+          r"|\d{3}-\d\d-\d{4}|(?:\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+          r"|\(?0\d{1,4}\)?[ /-]\d{3,4}[ -]?\d{3,4}|0\d(?:[ .-]\d\d){4})(?!\d)")
 PERSONAL = "|".join((EMAIL, DATE, ADDRESS, NUMBER))
 ROUNDS = 8
 #: Days of the Gregorian cycle from 1700-01-01 to 2099-12-31, as a product.
@@ -77,13 +81,38 @@ def pseudonym_number(value: Column, key: str) -> Column:
 
 
 def pseudonym_date(value: Column, key: str) -> Column:
-    """Another day between 1700 and 2099; texts that are no such day stay."""
-    first = F.lit("1700-01-01").cast("date")
-    day = F.date_diff(F.try_to_date(value, "yyyy-MM-dd"), first)
-    width, height = DAYS
-    moved = F.transform(F.array(_rounds(F.floor(day / height), day % height, F.lit(width), F.lit(height), key, "date")),
-                        lambda m: (m["l"] * height + m["r"]).cast("int"))[0]
-    return F.when((day >= 0) & (day < width * height), F.date_format(F.date_add(first, moved), "yyyy-MM-dd")).otherwise(value)
+    """Another day between 1700 and 2099 in the same format; texts that are no such day stay.
+
+    With slashes the month comes before the day, else the day before the
+    month, unless only the other order makes a day.  Such a text becomes one
+    that can be read in that order only, so different texts stay different.
+    """
+    first, (width, height) = F.lit("1700-01-01").cast("date"), DAYS
+    sign, parts = F.regexp_extract(value, "[-./]", 0), F.split(value, "[-./]")
+    a, b, c = (parts[i] for i in range(3))
+    leading, slash = F.length(a) == 4, sign == "/"
+    number = lambda y, m, d: F.date_diff(F.try_to_date(F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0")), "yyyy-MM-dd"), first)
+    usual = F.when(leading, number(a, b, c)).when(slash, number(c, a, b)).otherwise(number(c, b, a))
+    other = F.when(~leading, F.when(slash, number(c, b, a)).otherwise(number(c, a, b)))
+
+    def move(day: Column) -> Column:
+        return F.transform(F.array(_rounds(F.floor(day / height), day % height, F.lit(width), F.lit(height), key, "date")),
+                           lambda m: (m["l"] * height + m["r"]).cast("int"))[0]
+
+    def write(day: Column, swapped: bool) -> Column:
+        date = F.date_add(first, day)
+        part = lambda x: F.when((F.length(a) == 1) | (F.length(b) == 1), x.cast("string")).otherwise(F.lpad(x.cast("string"), 2, "0"))
+        y, m, d = F.year(date).cast("string"), part(F.month(date)), part(F.day(date))
+        month_first = ~slash if swapped else slash
+        return F.when(leading, F.concat(y, sign, m, sign, d)).when(month_first, F.concat(m, sign, d, sign, y)).otherwise(F.concat(d, sign, m, sign, y))
+
+    inside = lambda day: (day >= 0) & (day < width * height)
+    # Two days in five are early ones; 64 steps in a row never meet only those.
+    late = lambda day: F.aggregate(F.sequence(F.lit(1), F.lit(64)), move(day), lambda x, _: F.when(
+        F.day(F.date_add(first, x)) > 12, x).otherwise(move(x)))
+    once = lambda day, use: F.transform(F.array(day), use)[0]
+    return (F.when(inside(usual), once(move(usual), lambda x: write(x, False)))
+            .when(usual.isNull() & inside(other), once(late(other), lambda x: write(x, True))).otherwise(value))
 
 
 def pseudonym_address(value: Column, key: str) -> Column:
@@ -104,8 +133,8 @@ def pseudonym_email(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal data in ``text`` and add ``n_pseudonyms``.
 
-    Covers mail and network addresses, ISO dates, and card, account, phone
-    and social security numbers.  Other text stays as it is; null stays null
+    Covers mail and network addresses, dates with a year of four digits, and
+    card, account, phone and social security numbers.  Other text stays as it is; null stays null
     with a count of 0.  Rows are independent, so repeated rows agree.
     """
     new = lambda m: (F.when(m.contains("@"), pseudonym_email(m, key)).when(m.rlike(f"^{DATE}$"), pseudonym_date(m, key))

@@ -1,6 +1,8 @@
 """Operators that treat each text on its own, and the mixture."""
 
 import os
+import re
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -116,3 +118,22 @@ def test_every_license_name_counts(spark):
              "released under the MIT license": "mit", "an example of success": ""}
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.text: r.labels for r in licenses.scan_licenses(docs).collect()} == texts
+
+
+def test_pseudonyms_of_other_formats(spark):
+    # Made-up personal data.
+    texts = ["03/14/1985", "14/03/1985", "14.03.1985", "1985/03/14", "14-03-1985", "3/4/1985", "3782 822463 10005", "+44 20 7946 0958",
+             "5550123456", "020 7946 0958", "01 23 45 67 89", "+1 (555) 012-3456"]
+    docs = spark.createDataFrame([(i, f"see {t}, ok") for i, t in enumerate(texts)], "doc_id long, text string")
+    out = [r.text[4:-4] for r in pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    shape = lambda t: re.sub(r"\d", "0", t)
+    assert all(a != b for a, b in zip(texts, out))
+    assert [shape(t) for i, t in enumerate(out) if i != 5] == [shape(t) for i, t in enumerate(texts) if i != 5]
+    for text, form in zip(out, ("%m/%d/%Y", "%d/%m/%Y", "%d.%m.%Y", "%Y/%m/%d", "%d-%m-%Y", "%m/%d/%Y")):
+        datetime.strptime(text, form)
+    assert int(out[1][:2]) > 12
+    same = ["31/31/1985", "99.99.2000"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(same)], "doc_id long, text string")
+    assert [r.text for r in pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()] == same
+    days = spark.range(146_097).selectExpr("date_format(date_add(date'1700-01-01', int(id)), 'dd/MM/yyyy') d").filter("int(substr(d, 1, 2)) > 12").limit(3000)
+    assert days.select(pseudonyms.pseudonym_date(days.d, "key")).distinct().count() == 3000
