@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "appointments", "postings", "housing", "shoppers", "members", "activities",
     "signup_requests", "route_requests", "campus_paths", "landmarks", "images", "descriptors",
+    "visitor_questions", "knowledge_base",
 ]
 
 
