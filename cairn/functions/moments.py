@@ -90,3 +90,22 @@ def total_moments(df: DataFrame, vector: Column | str) -> Moments:
     if not res:
         raise ValueError("no rows to aggregate")
     return res[None]
+
+
+def fold_sums(df: DataFrame, fold) -> np.ndarray | None:
+    """Add up one vector per partition; null without rows.
+
+    ``fold`` maps a pandas batch of ``df`` to a NumPy vector.  Partials are
+    summed on the executors, so only one vector reaches the driver.
+    """
+    def partial(batches):
+        total = None
+        for batch in batches:
+            if len(batch):
+                part = np.asarray(fold(batch), dtype=np.float64)
+                total = part if total is None else total + part
+        if total is not None:
+            yield pd.DataFrame({"v": [total.tolist()]})
+
+    total = df.mapInPandas(partial, "v array<double>").agg(Summarizer.sum(array_to_vector("v")).alias("v")).first()[0]
+    return None if total is None or not total.size else np.asarray(total.toArray())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.columns import norm_lower
 from cairn.operators.joins import enrich_lookup, small_side
-from cairn.session import output_dir, prepare
+from cairn.session import output_dir, prepare, store_dir
 from cairn.sources.store import cached_features, write_table
 from cairn.sources.tables import read_table
 
@@ -439,7 +439,7 @@ def top_k_classes(spark: SparkSession, sf_dir: str, k: int = 3, size: int = 32)
 def image_feature_cache(spark: SparkSession, sf_dir: str, cache: str | None = None, width: int = 29) -> DataFrame:
     """Width profile (20) and colour moments (9) per valid colour image,
     computed once and reused only when the stored width is 29."""
-    cache = cache or output_dir(spark, "image_feature_cache") + "/features"
+    cache = cache or store_dir(spark, "image_feature_cache", sf_dir, ["images"])
 
     def build():
         v = valid_images(spark, sf_dir).filter(F.col("channels") == 3)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.columns import seeded_hash
-from cairn.operators import clustering, graphs, neighbors
+from cairn.operators import agglomerative, clustering, graphs, neighbors
 from cairn.operators.transforms import min_max_expr, min_max_fit
 from cairn.session import output_dir, prepare
 from cairn.sources.store import write_table
@@ -81,6 +81,13 @@ def shopper_kmeans(spark: SparkSession, sf_dir: str, k: int = 5, out: str | None
         "centre int, income double, score double, size long, inertia double")
 
 
+def shopper_agglomerative(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
+    """Ward clusters of income and score, cut where ``k`` are left."""
+    tree = agglomerative.ward_tree(points(spark, sf_dir), "customer_id", XY)
+    rows = [(c["id"], c["n"], *(s / c["n"] for s in c["sums"]), c["wss"]) for c in agglomerative.cut_tree(tree, k)]
+    return spark.createDataFrame(rows, "cluster_id long, size long, income double, score double, wss double")
+
+
 def _silhouette(c: DataFrame, centres: np.ndarray) -> float | None:
     return neighbors.mean_silhouette(c.withColumn("label", clustering.nearest(XY, centres).cast("long")), XY, "label")
 

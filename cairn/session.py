@@ -7,11 +7,14 @@ for lineage cuts and job outputs from the session itself.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _RUNTIME_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -71,6 +74,21 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/{job}/{uuid.uuid4().hex}"
 
 
+def store_dir(spark: SparkSession, job: str, sf_dir: str, tables: Sequence[str]) -> str:
+    """The folder where ``job`` keeps what it derives from these tables.
+
+    Its name depends on the tables' files, their sizes and times, so a later
+    run finds what an earlier one stored, but never work on other data.
+    """
+    digest = hashlib.sha256()
+    for name in tables:
+        files = spark.read.parquet(table_path(sf_dir, name)).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        digest.update(str(files.select(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()).encode())
+    root = spark.conf.get("cairn.output.dir", None) or checkpoint_dir(spark).rstrip("/") + "/cairn-out"
+    return f"{root.rstrip('/')}/{job}/{digest.hexdigest()[:16]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
