@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from cairn.sources.tables import read_table
 
-EMAIL = r"[A-Za-z0-9][A-Za-z0-9._+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+#: Mailbox names have 64 characters at most and domains 127 parts; without
+#: these bounds a long unbroken text would be searched anew from each letter.
+EMAIL = r"[A-Za-z0-9][A-Za-z0-9._+-]{0,63}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,126}+"
 #: Year first or last, with one separator throughout.
 DATE = "(?:" + "|".join(
     rf"(?<!\d)(?<!\d\.)(?:\d{{4}}{s}\d\d{s}\d\d|\d\d?{s}\d\d?{s}\d{{4}})(?!\.?\d)" for s in ("-", "/", r"\.")) + ")"

@@ -137,3 +137,11 @@ def test_pseudonyms_of_other_formats(spark):
     assert [r.text for r in pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()] == same
     days = spark.range(146_097).selectExpr("date_format(date_add(date'1700-01-01', int(id)), 'dd/MM/yyyy') d").filter("int(substr(d, 1, 2)) > 12").limit(3000)
     assert days.select(pseudonyms.pseudonym_date(days.d, "key")).distinct().count() == 3000
+
+
+@pytest.mark.parametrize("text", ["x" * 1_000_000, "x@" + "a." * 100_000 + "b", "a@" * 100_000, "1-" * 200_000])
+def test_pseudonyms_of_long_unbroken_texts(spark, text):
+    # Made-up mail address at the end; the search must not start anew from every letter.
+    docs = spark.createDataFrame([(text + " ann.lee@example.com",)], "text string")
+    found = pseudonyms.pseudonymise(docs, "key").first()
+    assert found.text.endswith("@example.com") and "ann.lee" not in found.text and len(found.text) == len(text) + 20
