@@ -92,11 +92,13 @@ def total_moments(df: DataFrame, vector: Column | str) -> Moments:
     return res[None]
 
 
-def fold_sums(df: DataFrame, fold) -> np.ndarray | None:
+def fold_sums(df: DataFrame, fold, shuffle: bool = True) -> np.ndarray | None:
     """Add up one vector per partition; null without rows.
 
     ``fold`` maps a pandas batch of ``df`` to a NumPy vector.  Partials are
-    summed on the executors, so only one vector reaches the driver.
+    summed on the executors, so only one vector reaches the driver.  Without
+    ``shuffle`` it gets a vector from each partition: that halves the time of
+    loops over short vectors, whose number of partitions the caller bounds.
     """
     def partial(batches):
         total = None
@@ -107,5 +109,9 @@ def fold_sums(df: DataFrame, fold) -> np.ndarray | None:
         if total is not None:
             yield pd.DataFrame({"v": [total.tolist()]})
 
-    total = df.mapInPandas(partial, "v array<double>").agg(Summarizer.sum(array_to_vector("v")).alias("v")).first()[0]
+    parts = df.mapInPandas(partial, "v array<double>")
+    if not shuffle:
+        parts = parts.toPandas()["v"]
+        return sum(map(np.asarray, parts)) if len(parts) else None
+    total = parts.agg(Summarizer.sum(array_to_vector("v")).alias("v")).first()[0]
     return None if total is None or not total.size else np.asarray(total.toArray())

@@ -11,8 +11,13 @@ table of a level is broadcast (it has at most 2^depth rows).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cairn.functions.columns import norm_upper
 from cairn.functions.ranking import running_totals
@@ -191,9 +196,49 @@ def fit_forest(train: DataFrame, trees: int = 300, depth: int = 12, seed: int =
 
     rf = RandomForestClassifier(labelCol="no_show", featuresCol="features", weightCol="w", numTrees=trees,
                                 maxDepth=depth, minInstancesPerNode=3, featureSubsetStrategy="0.3", seed=seed)
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < cores:  # a small table in one file would use one core for every tree
+        train = train.repartition(cores, "appointment_id", "sms_received")
     return rf.fit(_assemble(train))
 
 
+def forest_scores(rows: DataFrame, folder: str, settings: Sequence[tuple[int, int]]) -> DataFrame:
+    """Score ``rows`` by a stored forest and by smaller forests within it.
+
+    The first trees of a forest, followed down to a lesser depth, are a forest
+    of that size.  Adds ``p0``, ``p1``, ... for the (trees, depth) ``settings``.
+    The nodes, at most trees x 2 ** depth, go to every task.
+    """
+    node = F.col("nodeData")
+    stats = node["impurityStats"]
+    nodes = rows.sparkSession.read.parquet(f"{folder}/data").select(
+        "treeID", node["id"].alias("id"), node["leftChild"].alias("left"), node["rightChild"].alias("right"),
+        node["split"]["featureIndex"].alias("feature"), F.get(node["split"]["leftCategoriesOrThreshold"], F.lit(0)).alias("border"),
+        (stats[1] / (stats[0] + stats[1])).alias("p")).toPandas().sort_values(["treeID", "id"])
+    roots = np.flatnonzero(nodes["id"].to_numpy() == 0)
+    base, own = roots[nodes["treeID"].to_numpy()], np.arange(len(nodes))
+    inner = nodes["left"].to_numpy() >= 0
+    left, right = (np.where(inner, base + nodes[c].to_numpy(), own) for c in ("left", "right"))
+    feature = np.where(inner, nodes["feature"].fillna(0).to_numpy(), 0).astype(int)
+    border, chance = nodes["border"].fillna(0).to_numpy(), nodes["p"].to_numpy()
+
+    def score(batches):
+        for batch in batches:
+            x = batch[MODEL_FEATURES].to_numpy(dtype=float)
+            for start in range(0, len(batch), 1024):
+                part = x[start : start + 1024]
+                at, found = np.tile(roots, (len(part), 1)), {}
+                for depth in range(max(d for _, d in settings) + 1):
+                    for i, (trees, most) in enumerate(settings):
+                        if most == depth:
+                            found[f"p{i}"] = chance[at[:, :trees]].mean(axis=1)
+                    at = np.where(np.take_along_axis(part, feature[at], 1) <= border[at], left[at], right[at])
+                yield batch.iloc[start : start + 1024].assign(**found)
+
+    schema = StructType([*rows.schema, *[StructField(f"p{i}", DoubleType()) for i in range(len(settings))]])
+    return rows.mapInPandas(score, schema)
+
+
 def _p1(df):
     from pyspark.ml.functions import vector_to_array
 
@@ -246,30 +291,36 @@ def noshow_logistic(spark: SparkSession, sf_dir: str, out: str | None = None) ->
                     (F.col("probability") >= 0.5).cast("int").alias("predicted"))
 
 
-def noshow_cv(spark: SparkSession, sf_dir: str, out: str | None = None, k: int = 5) -> DataFrame:
+def noshow_cv(spark: SparkSession, sf_dir: str, out: str | None = None, k: int = 5,
+              trees: Sequence[int] = (100, 300), depths: Sequence[int] = (8, 12)) -> DataFrame:
     """Forest settings by five-fold stratified CV AUC on training rows; the
-    winner is refitted on all training rows and stored."""
+    winner is refitted on all training rows and stored.
+
+    Each fold fits the largest forest once and scores the others within it.
+    """
     from cairn.functions.ranking import hash_rank
 
     out = out or output_dir(spark, "noshow_cv")
     train, _ = model_frame(spark, sf_dir, out)
     folded = hash_rank(train, ["appointment_id", "sms_received"], 7, by=["no_show"], rank_col="_r")
     folded = cut_lineage(folded.withColumn("fold", (F.col("_r") % k).cast("int")).drop("_r"))
-    rows = []
-    for trees in (100, 300):
-        for depth in (8, 12):
-            aucs = []
-            for f in range(k):
-                m = fit_forest(folded.filter(F.col("fold") != f), trees, depth)
-                s = _p1(m.transform(_assemble(folded.filter(F.col("fold") == f))))
-                aucs.append(evaluation.auc_of(s, "no_show", "probability"))
-            mean = sum(aucs) / k
-            std = (sum((a - mean) ** 2 for a in aucs) / k) ** 0.5
-            rows.append([trees, depth, mean, std])
-    best = min(range(len(rows)), key=lambda i: (-rows[i][2], rows[i][0], rows[i][1]))
-    fit_forest(train, rows[best][0], rows[best][1]).write().overwrite().save(f"{out}/forest")
-    return spark.createDataFrame([(t, d, m, s, i == best) for i, (t, d, m, s) in enumerate(rows)],
-                                 "trees int, depth int, mean_auc double, std_auc double, chosen boolean")
+    settings = [(t, d) for t in sorted(trees) for d in sorted(depths)]
+
+    def fold_aucs(fold: int) -> list[float]:
+        forest = fit_forest(folded.filter(F.col("fold") != fold), max(trees), max(depths))
+        forest.write().overwrite().save(f"{out}/fold-{fold}")
+        scored = cut_lineage(forest_scores(folded.filter(F.col("fold") == fold), f"{out}/fold-{fold}", settings))
+        return [evaluation.auc_of(scored, "no_show", f"p{i}") for i in range(len(settings))]
+
+    # Side by side, the folds fill the gaps between the many short jobs of a fit.
+    with ThreadPool(k) as pool:
+        aucs = np.array(pool.map(fold_aucs, range(k), chunksize=1))
+    means, spreads = aucs.mean(axis=0), aucs.std(axis=0)
+    best = min(range(len(settings)), key=lambda i: (-means[i], settings[i]))
+    fit_forest(train, *settings[best]).write().overwrite().save(f"{out}/forest")
+    return spark.createDataFrame(
+        [(t, d, float(means[i]), float(spreads[i]), i == best) for i, (t, d) in enumerate(settings)],
+        "trees int, depth int, mean_auc double, std_auc double, chosen boolean")
 
 
 def noshow_model_job(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:

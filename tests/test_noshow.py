@@ -83,3 +83,25 @@ def test_forest_scores_after_graph_rounds(spark, sf_dir, tmp_path):
     model = ns.fit_forest(train, trees=3, depth=3)
     scored = ns._p1(model.transform(ns._assemble(test))).agg({"probability": "min"}).first()[0]
     assert 0 <= scored <= 1
+
+
+def test_stored_forest_scores_like_the_model(spark, sf_dir, tmp_path):
+    train, test = ns.model_frame(spark, sf_dir, str(tmp_path))
+    model = ns.fit_forest(train, trees=6, depth=5)
+    model.write().save(str(tmp_path / "forest"))
+    own = ns.forest_scores(test, str(tmp_path / "forest"), [(2, 3), (6, 5)])
+    both = ns._p1(model.transform(ns._assemble(own))).select("probability", "p0", "p1").toPandas()
+    assert len(both) and np.allclose(both["probability"], both["p1"]) and both["p0"].between(0, 1).all()
+
+
+def test_cross_validation_with_few_trees(spark, sf_dir, tmp_path):
+    rows = ns.noshow_cv(spark, sf_dir, str(tmp_path), k=3, trees=(2, 5), depths=(2, 4)).collect()
+    assert [(r.trees, r.depth) for r in rows] == [(2, 2), (2, 4), (5, 2), (5, 4)]
+    assert sum(r.chosen for r in rows) == 1 and all(0.4 < r.mean_auc <= 1 and r.std_auc >= 0 for r in rows)
+    assert max(rows, key=lambda r: r.mean_auc).chosen
+
+
+def test_logistic_ranks_no_shows_first(spark, sf_dir):
+    rows = ns.noshow_logistic(spark, sf_dir).toPandas()
+    assert (rows["predicted"] == (rows["probability"] >= 0.5)).all()
+    assert rows.loc[rows["actual"] == 1, "probability"].mean() > rows.loc[rows["actual"] == 0, "probability"].mean()
