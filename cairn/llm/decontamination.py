@@ -1,13 +1,15 @@
 """Find benchmark passages in documents, edited copies included.
 
 Three words that a test item shares with a document are a seed; one word may
-stand before the last of them, in either text.  Every passage is aligned with
-every item that it shares enough seeds with, by Smith-Waterman, which
-tolerates replaced, added and missing words.
+stand before the last of them, in either text.  Passages meet items by rare
+seeds: an item's commonest ones, those that most other items have too, are left
+out as long as every copy keeps enough others.  Smith-Waterman then aligns the
+pairs; it tolerates replaced, added and missing words.
 
 An aligned copy with M equal words and C errors has at least M - C - 2 seeds.
 If words were only replaced or left out, a score of one half makes this a
 third of the item's length less two, so even every third word may differ.
+That many seeds, less those that a pair must share, can be left out.
 """
 
 from __future__ import annotations
@@ -16,9 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cairn.llm.columns import set_aside
 from cairn.llm.words import PUNCTUATION, mix, odd_multipliers, slices, word_hashes
 from cairn.session import cut_lineage
 from cairn.sources.tables import read_table
@@ -32,8 +35,12 @@ TWO_SEEDS_FROM = 12
 #: Share of an item's best possible alignment from which a text is contaminated.
 THRESHOLD = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
-#: Bits of the filter that every task gets; its size doesn't depend on the data.
-FILTER_BITS = 24
+#: The filter that every task gets has 2 to this power bits at most (32 MB).
+MOST_FILTER_BITS = 28
+#: Passages of more words are cut into parts that overlap by two item lengths.
+PASSAGE = 1024
+#: Words of all texts that are aligned side by side, padding included.
+CELLS = 1 << 18
 
 
 def align(items: list[np.ndarray], texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -42,8 +49,8 @@ def align(items: list[np.ndarray], texts: list[np.ndarray]) -> tuple[np.ndarray,
     Pairs are aligned side by side, one item word at a time.
     """
     n, width = len(items), max(map(len, texts), default=0)
-    item = np.zeros((n, max(map(len, items), default=0)), np.uint64)
-    text = np.zeros((n, width), np.uint64)
+    item = np.zeros((n, max(map(len, items), default=0)), np.uint32)
+    text = np.zeros((n, width), np.uint32)
     for i in range(n):
         item[i, : len(items[i])], text[i, : len(texts[i])] = items[i], texts[i]
     lengths = np.array([len(x) for x in items])
@@ -62,6 +69,21 @@ def align(items: list[np.ndarray], texts: list[np.ndarray]) -> tuple[np.ndarray,
     return best / np.maximum(1, MATCH * lengths), end
 
 
+def align_all(items: list[np.ndarray], texts: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """``align`` in groups of bounded size; 0 for pairs that can't reach ``threshold``.
+
+    A score needs at least that share of the item's words in the text.
+    """
+    score, end = np.zeros(len(items)), np.zeros(len(items), np.int64)
+    able = [i for i, (x, y) in enumerate(zip(items, texts)) if np.isin(x, y).sum() >= threshold * len(x)]
+    able.sort(key=lambda i: len(texts[i]), reverse=True)
+    while able:
+        n = max(1, CELLS // max(1, len(texts[able[0]])))
+        group, able = able[:n], able[n:]
+        score[group], end[group] = align([items[i] for i in group], [texts[i] for i in group])
+    return score, end
+
+
 def _seeds(column: pa.Array) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
     """Word hashes of each text, and its seeds of each shape by first word."""
     words, bounds = word_hashes(column, PUNCTUATION, latin=True)
@@ -90,26 +112,65 @@ def item_seeds(items: DataFrame) -> DataFrame:
     return items.select("item_id", "text").mapInArrow(read, "item_id long, item binary, seeds array<long>")
 
 
+def seed_filter(tests: DataFrame) -> np.ndarray:
+    """Packed bits, about 16 for each seed of the items; a seed's bit is set."""
+    total = tests.agg(F.sum(F.size("seeds"))).first()[0] or 0
+    bits = min(MOST_FILTER_BITS, max(10, (16 * total).bit_length()))
+    seen = np.zeros(1 << bits, dtype=bool)
+    places = tests.select(F.explode("seeds").alias("seed")).select(
+        F.shiftrightunsigned("seed", 64 - bits).alias("bit")).distinct()  # at most 2 ** bits
+    seen[places.toPandas()["bit"].to_numpy(dtype=np.int64)] = True
+    return np.packbits(seen)
+
+
+def rare_seeds(tests: DataFrame, threshold: float) -> DataFrame:
+    """``item_id``, ``needed``, ``seed`` and ``times`` of the seeds to search for.
+
+    Seeds of one item only always stay: they give at most one pair for each
+    place in the texts.  Of the others the commonest go, but never so many
+    that a copy could share fewer than ``needed``.
+    """
+    length = F.length("item") / 4
+    needed = F.when(length >= TWO_SEEDS_FROM, 2).otherwise(1)
+    # An item's repeated seeds count each, as they do in a copy.
+    listed = cut_lineage(tests.select(
+        "item_id", needed.alias("needed"), F.floor(length * (4 * threshold - 1) / 3 - 2 - needed).alias("spare"),
+        F.explode("seeds").alias("seed")).groupBy("item_id", "needed", "spare", "seed").agg(F.count("*").alias("times")))
+    common = listed.groupBy("seed").agg(F.count_distinct("item_id").alias("items"))
+    order = Window.partitionBy("item_id", "needed", "spare").orderBy(F.desc("items"), "seed")
+    upto = F.sum("times").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return listed.join(common, "seed").withColumn("upto", upto).filter(
+        "items = 1 or upto > spare").select("item_id", "needed", "seed", "times")
+
+
 def passages(docs: DataFrame, seen: np.ndarray, reach: int) -> DataFrame:
     """Parts of texts within ``reach`` words of a seed that passes the filter ``seen``.
 
-    ``seen`` holds packed bits.  Returns ``doc_id``, ``text_key``, ``start``
-    (a word number), ``words`` and ``seeds``.
+    Long parts are cut where they overlap by ``2 * reach`` words.  Returns
+    ``doc_id``, ``text_key``, ``start`` (a word number), ``words`` and ``seeds``.
     """
+    shift, step = np.uint64(62 - len(seen).bit_length()), PASSAGE + 2 * reach
+
+    def known(grams: np.ndarray) -> np.ndarray:
+        bit = grams >> shift
+        return np.flatnonzero(seen[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8) & 1)
+
     def search(batches):
-        known = np.unpackbits(seen).view(bool)
         for part in (p for b in batches for p in slices(b, "text")):
             rows = []
             for doc_id, key, (words, grams) in zip(part["doc_id"], part["text_key"], _seeds(part["text"])):
-                hits = [np.flatnonzero(known[g >> np.uint64(64 - FILTER_BITS)]) for g in grams]
+                hits = [known(g) for g in grams]
                 at = np.unique(np.concatenate(hits))
                 if not len(at):
                     continue
                 for run in np.split(at, np.flatnonzero(np.diff(at) > 2 * reach) + 1):
-                    start, end = max(0, run[0] - reach), run[-1] + SHAPES[-1][-1] + 1 + reach
-                    own = [g[h[(h >= run[0]) & (h <= run[-1])]] for g, h in zip(grams, hits)]
-                    rows.append((doc_id.as_py(), key.as_py(), int(start), _pack(words[start:end]),
-                                 np.unique(np.concatenate(own)).view(np.int64)))
+                    first, last = max(0, int(run[0]) - reach), int(run[-1]) + SHAPES[-1][-1] + 1 + reach
+                    for start in range(first, max(first + 1, last - 2 * reach), step):
+                        end = min(last, start + step + 2 * reach)
+                        own = np.concatenate([g[h[slice(*np.searchsorted(h, (start, end)))]] for g, h in zip(grams, hits)])
+                        if len(own):
+                            rows.append((doc_id.as_py(), key.as_py(), start, _pack(words[start:end]),
+                                         np.unique(own).view(np.int64)))
             types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
@@ -126,21 +187,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = THR
     ``end_word``, where the best alignment ends.  Null and empty texts hold
     nothing, and items of fewer than four words can't be told from chance and
     are not searched.  Repeated rows are reported once.  Only a copy that
-    scores less than ``0.5 + 2 / words of the item`` because of words put in
-    between, or one of an item of less than nine words, can lack seeds.
+    scores less than two thirds because of words put in between, or one of an
+    item of less than nine words, can lack seeds.
     """
     tests = cut_lineage(item_seeds(items))
     reach = tests.agg(F.max(F.length("item"))).first()[0] or 0
-    seen = np.zeros(1 << FILTER_BITS, dtype=bool)
-    bits = tests.select(F.explode("seeds").alias("seed")).select(
-        F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("bit")).distinct()  # at most 2 ** FILTER_BITS
-    seen[bits.toPandas()["bit"].to_numpy(dtype=np.int64)] = True
-    found = cut_lineage(passages(docs, np.packbits(seen), reach // 4))
-
-    # An item's repeated seeds count each, as they do in a copy.
-    needed = F.when(F.length("item") >= 4 * TWO_SEEDS_FROM, 2).otherwise(1)
-    listed = tests.select("item_id", needed.alias("needed"), F.explode("seeds").alias("seed")).groupBy(
-        "item_id", "needed", "seed").agg(F.count(F.lit(1)).alias("times"))
+    found = cut_lineage(passages(docs, seed_filter(tests), reach // 4))
+    listed = rare_seeds(tests, threshold)
     pairs = found.select("doc_id", "text_key", "start", F.explode("seeds").alias("seed")).join(listed, "seed").groupBy(
         "doc_id", "text_key", "start", "item_id", "needed").agg(F.sum("times").alias("shared")).filter(
         "shared >= needed").select("doc_id", "text_key", "start", "item_id").distinct()
@@ -149,14 +202,12 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = THR
 
     def judge(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, 128):
-                part = batch.slice(at, 128)
-                unpack = lambda name: [np.frombuffer(x.as_py(), np.uint32) for x in part[name]]
-                score, end = align(unpack("item"), unpack("words"))
-                yield pa.RecordBatch.from_arrays([
-                    part["doc_id"], part["text_key"], part["item_id"], pa.array(score, pa.float64()),
-                    pa.array(end + np.asarray(part["start"]), pa.int64())],
-                    ["doc_id", "text_key", "item_id", "score", "end_word"])
+            unpack = lambda name: [np.frombuffer(x.as_py(), np.uint32) for x in batch[name]]
+            score, end = align_all(unpack("item"), unpack("words"), threshold)
+            yield pa.RecordBatch.from_arrays([
+                batch["doc_id"], batch["text_key"], batch["item_id"], pa.array(score, pa.float64()),
+                pa.array(end + np.asarray(batch["start"]), pa.int64())],
+                ["doc_id", "text_key", "item_id", "score", "end_word"])
 
     scored = meet.select("doc_id", "text_key", "item_id", "start", "words", "item").mapInArrow(
         judge, "doc_id long, text_key long, item_id long, score double, end_word long")
@@ -166,10 +217,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = THR
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that hold no copy of a test item."""
-    found = find_contamination(docs, items, threshold).select(F.col("doc_id").alias("bad_id"), "text_key").distinct()
-    keyed = docs.withColumn("own_key", F.xxhash64("text"))
-    return keyed.join(found, (F.col("own_key") == F.col("text_key")) & F.col("doc_id").eqNullSafe(F.col("bad_id")),
-                      "left_anti").drop("own_key")
+    found = find_contamination(docs, items, threshold).select(
+        F.struct(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).alias("bad")).distinct()
+    plain, restore = set_aside(docs, ["doc_id", "text"])
+    return restore(plain.join(found, (F.xxhash64("text") == F.col("bad.key")) & F.col("doc_id").eqNullSafe(F.col("bad.id")),
+                              "left_anti"))
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cairn.llm.columns import set_aside
 from cairn.llm.words import count_words
 from cairn.session import cut_lineage
 from cairn.sources.tables import read_table
@@ -138,16 +139,24 @@ def plan_mix(docs: DataFrame, weights=cycle_weights, most: float = MOST_REPEATS,
 def mix_sources(docs: DataFrame, weights=cycle_weights, most: float = MOST_REPEATS, seed: int = 1) -> DataFrame:
     """The mixture itself: each row as often as it is taken, with its ``shard``.
 
-    Rows of a shard stand together in shuffled order.
+    Rows of a shard stand together in shuffled order.  If ``docs`` has a column
+    ``shard`` of its own, that stays and the new one is named ``mix_shard``.
     """
-    planned = plan_mix(docs, weights, most, seed)
-    taken = planned.select(*docs.columns, F.posexplode("shards").alias("repeat", "shard"))
-    return taken.repartition("shard").sortWithinPartitions(
-        "shard", F.xxhash64(F.lit(seed), "repeat", "doc_id", "text")).drop("repeat")
+    plain, restore = set_aside(docs, ["doc_id", "text", "source"])
+    taken = plan_mix(plain, weights, most, seed).select(*plain.columns, F.posexplode("shards").alias("repeat", "shard"))
+    dealt = taken.repartition("shard").sortWithinPartitions(
+        "shard", F.xxhash64(F.lit(seed), "repeat", "doc_id", "text"))
+    name = "shard"
+    while name in map(str.lower, docs.columns):
+        name = f"mix_{name}"
+    return restore(dealt, F.col("shard").alias(name))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words the mixture takes from each document, repeats counted."""
+    """How many words the mixture takes from each document, repeats counted.
+
+    ``shards`` names the output shard of each time that the document is taken.
+    """
     docs = read_table(spark, sf_dir, "documents", ["doc_id", "text", "source"])
     return plan_mix(docs).select("doc_id", "size", "source_size", "target",
-                                 (F.col("size") * F.size("shards")).alias("taken"))
+                                 (F.col("size") * F.size("shards")).alias("taken"), "shards")

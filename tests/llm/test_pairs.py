@@ -5,8 +5,10 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
-from cairn.llm import decontamination, setsketch, words
+from cairn.llm import decontamination, mixing, setsketch, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -91,6 +93,58 @@ def test_edited_copies_are_found_beside_verbatim_ones(spark):
     assert sorted(r.doc_id for r in out.collect()) == list(range(12))
 
 
+def test_common_phrases_add_few_alignments(spark):
+    random.seed(5)
+    vocabulary = ["".join(random.choices("abcdefghij", k=5)) for _ in range(5000)]
+    phrase = "as every one of them knows"
+    tests = [(i, f"{phrase} {' '.join(random.choices(vocabulary, k=60))}") for i in range(40)]
+    # A made-up copy with every fourth word changed, and texts that share only the phrase.
+    copy = " ".join("changed" if i % 4 == 3 else w for i, w in enumerate(tests[7][1].split()))
+    rows = [(0, copy)] + [(i, f"{' '.join(random.choices(vocabulary, k=50))} {phrase}") for i in range(1, 100)]
+    docs, items = (spark.createDataFrame(r, f"{c} long, text string") for r, c in ((rows, "doc_id"), (tests, "item_id")))
+    searched = decontamination.rare_seeds(decontamination.item_seeds(items), 0.5)
+    assert searched.groupBy("seed").agg(F.count("*").alias("n")).filter("n > 1").count() == 0
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_contamination(docs, items).collect()] == [(0, 7)]
+
+
+def test_copies_in_very_long_texts(spark, monkeypatch):
+    random.seed(6)
+    monkeypatch.setattr(decontamination, "CELLS", 4096)
+    words = ["".join(random.choices("abcdefghij", k=2)) for _ in range(30)]  # seeds occur everywhere
+    item = random.choices(words, k=30)
+    text = random.choices(words, k=300_000)
+    text[200_000:200_030] = item
+    docs = spark.createDataFrame([(1, " ".join(text))], "doc_id long, text string")
+    found = decontamination.find_contamination(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).first()
+    assert (found.score, found.end_word) == (1.0, 200_029)
+
+
+@pytest.mark.parametrize("length", [9, 12, 20, 50])
+def test_recall_by_item_length(spark, length):
+    random.seed(length)
+    vocabulary = ["".join(random.choices("abcdefghij", k=5)) for _ in range(5000)]
+    items = [(i, random.choices(vocabulary, k=length)) for i in range(60)]
+    rows = []
+    for i, item in items:  # made-up copies: up to a third of the words replaced or left out, anywhere
+        lost = set(random.sample(range(length), length // 3))
+        text = [random.choice(["", "changed"]) if k in lost else w for k, w in enumerate(item)]
+        rows.append((i, " ".join(random.choices(vocabulary, k=40) + text + random.choices(vocabulary, k=40))))
+    out = decontamination.find_contamination(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in out.collect()) == [(i, i) for i in range(60)]
+
+
+def test_own_columns_of_the_documents_stay(spark):
+    names = ["score", "Size", "key", "target", "number", "shard", "text_key", "block", "a.b"]
+    rows = [(i, f"some words of text {i}", "s", *range(len(names))) for i in range(20)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    kept = decontamination.drop_contaminated(docs, spark.createDataFrame([(1, "quite another text here")], "item_id long, text string"))
+    mixed = mixing.mix_sources(kept)
+    assert kept.columns == docs.columns and mixed.columns == [*docs.columns, "mix_shard"]
+    assert {tuple(r) for r in kept.collect()} == set(rows) == {tuple(r)[:-1] for r in mixed.collect()}
+
+
 def test_one_row_of_each_group_stays(spark):
     text = lambda w: " ".join(f"{w}{i}" for i in range(30))
     rows = [(1, text("a")), (1, text("a")), (2, text("a")), (2, text("b")), (None, text("a")), (None, text("c")), (None, text("c")),
