@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm import decontamination, mixing, secrets, setsketch, toxicity
+from cairn.llm.columns import set_aside
 from cairn.session import cut_lineage
 from cairn.sources.tables import read_table
 
@@ -21,7 +22,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep texts whose toxicity score is below one half."""
     texts = read_table(spark, sf_dir, "documents", ["doc_id", "text"])
     machine = toxicity.learn(texts, read_table(spark, sf_dir, "labels", ["doc_id", "toxic"]))
-    return toxicity.score(docs, machine).filter("predicted = 0").select(*docs.columns)
+    plain, restore = set_aside(docs, ["text"])
+    return restore(toxicity.score(plain, machine).filter("predicted = 0"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
