@@ -8,16 +8,12 @@ likeness can be estimated between texts of very unequal length.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from cairn.llm.words import mix, odd_multipliers
-from cairn.sources.tables import read_table
 
 SHINGLE_CHARS = 12
 FRACTION = 1 / 16
@@ -35,28 +31,29 @@ def _windows(points: np.ndarray, size: int) -> np.ndarray:
     return points
 
 
-def sketch(text: str | None, fraction: float = FRACTION, size: int = SHINGLE_CHARS) -> np.ndarray:
-    """Sorted 32-bit hashes of the text's shingles that fall below ``fraction``.
-
-    Case doesn't count.  A text shorter than a shingle is one shingle and is
-    always kept, and a text without any hash below ``fraction`` keeps its
-    smallest, so short texts can be told apart; a null or empty text has an
-    empty sketch.
-    """
-    if not text:
-        return np.zeros(0, np.uint32)
+def _hashes(text: str, fraction: float, size: int) -> tuple[np.ndarray, int]:
+    """Sorted 32-bit hashes of shingles below ``fraction``, and the smallest of all."""
     points = np.frombuffer(text.lower().encode("utf-32-le"), dtype=np.uint32)
-    if len(points) < size:
-        total = (points * _FACTORS[: len(points)]).sum(dtype=np.uint64, keepdims=True)
-        return (mix(total) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-    kept, limit, least = [], np.uint64(int(fraction * (1 << 32)) << 32), []
-    for at in range(0, len(points) - size + 1, _CHUNK):
+    limit, kept, least = np.uint64(int(fraction * (1 << 32)) << 32), [], []
+    for at in range(0, max(1, len(points) - size + 1), _CHUNK):
         part = points[at : at + _CHUNK + size - 1].astype(np.uint64)
-        total = mix(_windows(part, size))
+        if len(part) < size:  # the whole text
+            total = mix((part * _FACTORS[: len(part)]).sum(dtype=np.uint64, keepdims=True))
+        else:
+            total = mix(_windows(part, size))
         kept.append(total[total < limit])
         least.append(total.min())
-    hashes = np.concatenate(kept)
-    return np.unique(((hashes if len(hashes) else np.array([min(least)])) & np.uint64(0xFFFFFFFF)).astype(np.uint32))
+    low = np.uint64(0xFFFFFFFF)
+    return np.unique((np.concatenate(kept) & low).astype(np.uint32)), int(min(least) & low)
+
+
+def sketch(text: str | None, fraction: float = FRACTION, size: int = SHINGLE_CHARS) -> np.ndarray:
+    """Sorted 32-bit hashes of the text's shingles that fall below ``fraction``.
+
+    Case doesn't count.  A text shorter than a shingle is one shingle.  Null,
+    empty and many short texts have an empty sketch.
+    """
+    return _hashes(text, fraction, size)[0] if text else np.zeros(0, np.uint32)
 
 
 def encode(hashes: np.ndarray) -> str:
@@ -64,8 +61,19 @@ def encode(hashes: np.ndarray) -> str:
     return hashes.astype(">u4").tobytes().hex()
 
 
+def fingerprint_text(text: str | None) -> str:
+    """The encoded sketch; empty for null and empty texts.
+
+    If no hash is below the fraction, the smallest one follows a minus sign.
+    It only tells short texts apart and is no part of the sketch.
+    """
+    hashes, least = _hashes(text, FRACTION, SHINGLE_CHARS) if text else (np.zeros(0, np.uint32), 0)
+    return encode(hashes) if len(hashes) or not text else f"-{least:08x}"
+
+
 def decode(fingerprint: str) -> np.ndarray:
-    return np.frombuffer(bytes.fromhex(fingerprint), dtype=">u4").astype(np.uint32)
+    """The sketch in a fingerprint."""
+    return np.frombuffer(bytes.fromhex("" if fingerprint[:1] == "-" else fingerprint), dtype=">u4").astype(np.uint32)
 
 
 def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -85,89 +93,22 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of ``a``'s shingles that ``b`` has; 1 if ``a`` is empty."""
-    return _shared(a, b) / len(a) if len(a) else 1.0
-
+    """Estimated share of ``a``'s shingles that ``b`` has; NaN (no estimate) if ``a`` is empty."""
+    return _shared(a, b) / len(a) if len(a) else float("nan")
 
-def fingerprint(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``fingerprint`` to every row; null texts get an empty one."""
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prints = pa.array([encode(sketch(t.as_py())) for t in batch[text]], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, prints], [*batch.schema.names, "fingerprint"])
+@F.arrow_udf(StringType())
+def fingerprint_of(texts: pa.Array) -> pa.Array:
+    """Column expression: the fingerprint of each text."""
+    return pa.array([fingerprint_text(t.as_py()) for t in texts], pa.string())
 
-    docs = docs.drop("fingerprint")
-    return docs.mapInArrow(add, docs.schema.add("fingerprint", "string"))
 
+@F.arrow_udf(DoubleType())
+def likeness_of(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Column expression: the likeness of two fingerprints, 0 to 1.
 
-def with_successors(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Deal texts out by ascending ``doc_id`` so that neighbours meet.
-
-    Each range also receives the first text of the next one (the last range
-    that of the first), marked ``follows``.  Only one id per range reaches
-    the driver.  Rows without id come first.
-    """
-    spark = docs.sparkSession
-    key = F.coalesce("doc_id", F.lit(-(1 << 62)))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ids = docs.select(key.alias("key")).repartitionByRange(n, "key")
-    firsts = sorted({r[1] for r in ids.groupBy(F.spark_partition_id()).agg(F.min("key")).collect()})
-
-    @F.pandas_udf("array<int>")
-    def places(keys):
-        own = np.searchsorted(firsts, keys.to_numpy(), side="right") - 1
-        first = np.asarray(firsts)[own] == keys.to_numpy()
-        return keys.__class__([[o, (o - 1) % len(firsts) + len(firsts)] if f else [o] for o, f in zip(own, first)])
-
-    ranges = max(1, len(firsts))
-    spread = docs.select("doc_id", "text", key.alias("key")).withColumn("place", F.explode(places("key")))
-    spread = spread.select("doc_id", "text", "key", (F.col("place") >= ranges).alias("follows"),
-                           (F.col("place") % ranges).alias("place"))
-    return spread.repartitionById(ranges, "place").sortWithinPartitions("place", "follows", "key", "text"), ranges
-
-
-EDITED_SCHEMA = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-                 "near_edited double, near_next double")
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows for one range of texts: each is held until its successor comes."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()),
-                        ("fingerprint", pa.string()), ("edited_fingerprint", pa.string()),
-                        ("near_edited", pa.float64()), ("near_next", pa.float64())])
-    held, rows, size, closed = None, [], 0, False
-    for batch in batches:
-        for doc_id, text, follows in zip(batch["doc_id"], batch["text"], batch["follows"]):
-            if closed:
-                continue
-            text, closed = text.as_py() or "", follows.as_py()
-            own = sketch(text)
-            if held is not None:
-                before, old, old_sketch = held
-                cut = len(old) // 4
-                edited = old[: len(old) - cut] + text[:cut]
-                new = sketch(edited)
-                rows.append((before, len(old), hashlib.sha256(edited.encode()).hexdigest(), encode(old_sketch),
-                             encode(new), likeness(old_sketch, new), likeness(old_sketch, own)))
-                size += len(rows[-1][3]) + len(rows[-1][4])
-            held = doc_id.as_py(), text, own
-            if size > 8 << 20:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
-                rows, size = [], 0
-    if rows:
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
-
-
-def fingerprint_stability(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How far an edit moves each document's fingerprint.
-
-    Every text is fingerprinted as it stands and with its last quarter
-    replaced by the start of the next document (by ``doc_id``; the first
-    follows the last).  ``near_edited`` and ``near_next`` are the likeness to
-    the edited text and to the next document.  Null texts count as empty, a
-    single document is its own successor, and an empty table gives no rows.
-    Rows that share an id are ordered by text.
+    Equal ones give 1.  A text too short for a sketch is like no other.
     """
-    spread, _ = with_successors(read_table(spark, sf_dir, "documents", ["doc_id", "text"]))
-    return spread.select("doc_id", "text", "follows").mapInArrow(_compare, EDITED_SCHEMA)
+    both = ((a.as_py(), b.as_py()) for a, b in zip(left, right))
+    return pa.array([1.0 if a == b else likeness(decode(a), decode(b)) if "-" not in a[:1] + b[:1] else 0.0
+                     for a, b in both], pa.float64())

@@ -21,8 +21,10 @@ from cairn.sources.tables import read_table
 BITS, FACTORS = 20, 4
 #: Labelled texts that a fit reads at most.
 SAMPLE = 16_000
-#: Standard errors above chance from which a term takes part.
+#: Standard errors above chance from which a term takes part by itself.
 EVIDENCE = 4.5
+#: Standard errors from which a term takes part for what it changes beside others.
+PAIR_EVIDENCE = 3.0
 
 
 def terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,22 +66,37 @@ def _margins(m: Machine, owner: np.ndarray, place: np.ndarray, n: int) -> tuple[
     return total, sums
 
 
-def fit(owner: np.ndarray, ids: np.ndarray, labels: np.ndarray, evidence: float = EVIDENCE, epochs: int = 30,
-        batch: int = 128, rate: float = 0.3, decay: float = 1e-3, seed: int = 1) -> Machine:
-    """Fit by AdaGrad on mini-batches.
+def fit(owner: np.ndarray, ids: np.ndarray, labels: np.ndarray, evidence: float = EVIDENCE,
+        pair_evidence: float = PAIR_EVIDENCE) -> Machine:
+    """Choose terms in two steps and fit a machine to them.
 
     ``owner`` and ``ids`` list the distinct terms of each text by text number.
-    Only terms that labelled texts have ``evidence`` standard errors more often
-    than chance take part; terms that matter in pairs alone pass this bar too,
-    while the many rare words of long texts would only add noise.  With one
-    class only, the scores say so for every text.
+    First come terms that labelled texts have ``evidence`` standard errors more
+    often than chance.  A first machine of these is wrong where another word
+    makes an insult harmless or a harmless word an insult; terms whose texts it
+    misjudges to one side by ``pair_evidence`` standard errors join them.  The
+    many rare words of long texts would only add noise.  With one class only,
+    the scores say so for every text.
     """
-    rng = np.random.default_rng(seed)
     known, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
     share = labels.mean() if len(labels) else 0.0
     expected = share * counts
     excess = np.bincount(place, labels[owner], len(known)) - expected
     keep = excess > evidence * np.sqrt(expected * (1 - share))
+    first = _descend(owner, place, labels, known, keep)
+    own = keep[place]
+    judged = _sigmoid(_margins(first, owner[own], (np.cumsum(keep) - 1)[place[own]], len(labels))[0])
+    missed = np.bincount(place, (labels - judged)[owner], len(known))
+    spread = np.bincount(place, (judged * (1 - judged))[owner], len(known))
+    # One more text's worth of spread keeps words of a few odd texts out.
+    more = np.abs(missed) > pair_evidence * np.sqrt(spread + 1)
+    return _descend(owner, place, labels, known, keep | more) if (more & ~keep).any() else first
+
+
+def _descend(owner: np.ndarray, place: np.ndarray, labels: np.ndarray, known: np.ndarray, keep: np.ndarray,
+             epochs: int = 30, batch: int = 128, rate: float = 0.3, decay: float = 1e-3, seed: int = 1) -> Machine:
+    """Fit the terms marked in ``keep`` by AdaGrad on mini-batches."""
+    rng = np.random.default_rng(seed)
     number = np.cumsum(keep) - 1
     used = keep[place]
     owner, place, known = owner[used], number[place[used]], known[keep]

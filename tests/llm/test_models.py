@@ -24,6 +24,21 @@ def test_machine_learns_a_pair_that_no_sum_of_weights_can_tell():
     assert np.abs(machine.loadings).max() > 0.1
 
 
+def test_harmless_words_beside_insults():
+    # Made-up labels: "trash" is toxic except beside "recycling", "folk" only beside "vermin".
+    rng = np.random.default_rng(3)
+    texts, labels = [], []
+    for insult, excuse, group, other in (rng.random((6000, 4)) < (0.1, 0.3, 0.05, 0.3)).tolist():
+        marks = ["trash"] * insult + ["recycling"] * excuse + ["folk"] * group + ["vermin"] * other
+        texts.append(" ".join([*(f"w{k}" for k in rng.integers(0, 2000, 20)), *marks]))
+        labels.append(float(insult and not excuse or group and other))
+    owner, ids = toxicity.terms(pa.array(texts[:4000]))
+    predicted = toxicity.fit(owner, ids, np.array(labels[:4000])).score(pa.array(texts[4000:])) >= 0.5
+    wanted = np.array(labels[4000:]) > 0
+    both = (predicted & wanted).sum()
+    assert both > 0.95 * predicted.sum() and both > 0.9 * wanted.sum()
+
+
 def test_toxicity_on_odd_rows(spark):
     # Made-up texts.
     rows = [(i, "you zork " + w if i % 3 == 0 else "good day " + w, 1) for i, w in enumerate(["a", "b", "c", "d"] * 40)]

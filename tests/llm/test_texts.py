@@ -18,17 +18,21 @@ def test_fingerprints_estimate_containment_and_merge():
     assert fingerprints.containment(a, b) > 0.95 > 0.2 > fingerprints.likeness(a, b)
     assert fingerprints.likeness(b, fingerprints.merge(fingerprints.sketch(long), a)) > 0.99
     assert (fingerprints.decode(fingerprints.encode(a)) == a).all()
-    lines = [fingerprints.sketch(chr(200 + i) * 14) for i in range(20)]
-    assert all(map(len, lines)) and len({fingerprints.encode(x) for x in lines}) == 20
-    assert len(fingerprints.sketch(None)) == len(fingerprints.sketch("")) == 0 < len(fingerprints.sketch("x"))
-
-
-def test_edited_texts_on_odd_rows(spark, tmp_path):
-    rows = [(3, "abcdefgh", 1), (1, None, 1), (2, "xy" * 50, 1), (2, "xy" * 50, 1), (None, "", 1)]
-    spark.createDataFrame(rows, "doc_id long, text string, place int").write.parquet(f"{tmp_path}/documents.parquet")
-    out = fingerprints.fingerprint_stability(spark, str(tmp_path)).collect()
-    assert sorted((r.doc_id or 0, r.n_chars) for r in out) == [(0, 0), (1, 0), (2, 100), (2, 100), (3, 8)]
-    assert all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in out)
+    lines = [fingerprints.fingerprint_text(chr(200 + i) * 14) for i in range(20)]
+    assert all(lines) and len(set(lines)) == 20
+    assert fingerprints.fingerprint_text(None) == fingerprints.fingerprint_text("") == "" != fingerprints.fingerprint_text("x")
+
+
+def test_short_texts_keep_containment(spark):
+    rng = np.random.default_rng(2)
+    long = "".join(rng.choice(list("abcdefgh "), 50_000))
+    whole = fingerprints.sketch(long)
+    shares = [fingerprints.containment(fingerprints.sketch(long[i : i + 20]), whole) for i in range(0, 40_000, 100)]
+    assert {x for x in shares if x == x} == {1.0} and any(x != x for x in shares)
+    rows = [("abcdefgh", "abcdefgh"), ("abcdefgh", "hgfedcba"), (None, ""), ("", long), (long, long[:40_000]), ("x", long)]
+    near = fingerprints.likeness_of(fingerprints.fingerprint_of("a"), fingerprints.fingerprint_of("b"))
+    out = [r[0] for r in spark.createDataFrame(rows, "a string, b string").select(near).collect()]
+    assert out[:4] == [1, 0, 1, 0] and 0.7 < out[4] < 0.9 and out[5] == 0
 
 
 @pytest.fixture(scope="module")
