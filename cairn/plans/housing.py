@@ -16,7 +16,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.functions.columns import seeded_hash
 from cairn.functions.moments import Moments, moments
 from cairn.functions.ranking import hash_rank
 from cairn.operators import profiling
@@ -35,6 +34,8 @@ NUMERIC = FEATURES + ["price"]
 TARGET = "price"
 FOLD_SEED = 42
 MINIBATCH_SEED = 7
+# Batches that one task shuffles and steps through (half a million rows).
+BATCHES_PER_RANGE = 128
 
 
 def load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -219,64 +220,62 @@ def price_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
                                  "alpha double, steps int, loss double, best boolean")
 
 
+def _descent_map(x: np.ndarray, batch_size: int, alpha: float) -> np.ndarray:
+    """The steps over consecutive batches of ``[1, features, price]`` rows as one matrix.
+
+    A step is affine in theta, so the matrix takes ``[theta, 1]`` before the
+    first batch to ``[theta, 1]`` after the last.
+    """
+    total = np.eye(x.shape[1])
+    for at in range(0, len(x), batch_size):
+        part = x[at : at + batch_size]
+        gram = part.T @ part / len(part)
+        step = np.eye(x.shape[1])
+        step[:-1, :-1] -= alpha * gram[:-1, :-1]
+        step[:-1, -1] = alpha * gram[:-1, -1]
+        total = step @ total
+    return total
+
+
 def price_minibatch(spark: SparkSession, sf_dir: str, batch_size: int = 4096, alpha: float = 0.01,
                     epochs: int = 100) -> DataFrame:
     """Mini-batch descent reshuffled per epoch; full loss after each epoch.
 
-    A row's batch in epoch ``e`` is a seeded hash of ``(house_id, e)``
-    modulo the number of batches.  One pass aggregates the moments of every
-    (epoch, batch) pair; the steps then replay in order on the driver.
+    Rows are dealt once, in seeded random order, to ranges of
+    ``BATCHES_PER_RANGE`` batches.  Each epoch shuffles the rows inside every
+    range and the order of the ranges; the last range has what is left and
+    stays last, so every batch but the last is full.  Tasks compose the steps
+    of a range, then those of an epoch, and one small matrix for each epoch
+    reaches the driver.
     """
-    rows = complete_rows(spark, sf_dir)
     normal, a = scaled_normal(spark, sf_dir)
-    nb = max(1, math.ceil(normal.n / batch_size))
-    batch_of = F.transform(
-        F.sequence(F.lit(1), F.lit(epochs)),
-        lambda e: F.pmod(
-            F.conv(F.substring(F.md5(F.concat_ws("|", F.lit(str(MINIBATCH_SEED)), e.cast("string"),
-                                                  F.col("house_id").cast("string"))), 1, 15), 16, 10).cast("long"),
-            F.lit(nb)).cast("int"),
-    )
-    src = rows.select(design(FEATURES, TARGET).alias("v"), batch_of.alias("b"))
-
-    def fold(batches):
-        acc = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.vstack(pdf["v"].to_numpy())
-            b = np.vstack(pdf["b"].to_numpy())
-            for e in range(b.shape[1]):
-                for j in np.unique(b[:, e]):
-                    xs = x[b[:, e] == j]
-                    key = (e + 1, int(j))
-                    n0, g0 = acc.get(key, (0, 0.0))
-                    acc[key] = (n0 + xs.shape[0], g0 + xs.T @ xs)
-        if acc:
-            keys = list(acc)
-            yield pd.DataFrame({"e": [k[0] for k in keys], "b": [k[1] for k in keys],
-                                "n": [acc[k][0] for k in keys],
-                                "m": [np.asarray(acc[k][1]).ravel().tolist() for k in keys]})
-
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.stat import Summarizer
-
-    parts = src.mapInPandas(fold, "e int, b int, n long, m array<double>")
-    agg = parts.groupBy("e", "b").agg(F.sum("n").alias("n"), Summarizer.sum(array_to_vector("m")).alias("m"))
-    d = len(FEATURES) + 2
-    per = {}
-    for r in agg.collect():
-        g = np.asarray(r["m"].toArray()).reshape(d, d)
-        per[(r["e"], r["b"])] = Normal.of(Moments(int(r["n"]), np.zeros(d), a @ g @ a.T))
-    theta = np.zeros(d - 1)
-    out = []
-    for e in range(1, epochs + 1):
-        for j in range(nb):
-            nrm = per.get((e, j))
-            if nrm is None or nrm.n == 0:
-                continue
-            theta = theta - alpha * (nrm.xtx @ theta - nrm.xty) / nrm.n
-        out.append((e, normal.loss(theta)))
+    size, d = batch_size * BATCHES_PER_RANGE, len(FEATURES) + 2
+    ranked = hash_rank(complete_rows(spark, sf_dir), ["house_id", *NUMERIC], MINIBATCH_SEED, rank_col="pos")
+    rows = ranked.select(F.floor(F.col("pos") / size).alias("part"), "pos", design(FEATURES, TARGET).alias("v"))
+    last = (normal.n - 1) // size
+
+    def steps(pdf: pd.DataFrame) -> pd.DataFrame:
+        part = int(pdf["part"].iloc[0])
+        x = np.vstack(pdf.sort_values("pos")["v"].to_numpy()) @ a.T
+        shuffles = [np.random.default_rng((MINIBATCH_SEED, part, e)) for e in range(1, epochs + 1)]
+        maps = [_descent_map(x[rng.permutation(len(x))], batch_size, alpha).ravel() for rng in shuffles]
+        return pd.DataFrame({"epoch": range(1, epochs + 1), "part": part, "map": maps})
+
+    def compose(pdf: pd.DataFrame) -> pd.DataFrame:
+        epoch = int(pdf["epoch"].iloc[0])
+        pdf = pdf.sort_values("part")
+        order = np.random.default_rng((MINIBATCH_SEED, epoch)).permutation(last).tolist() + [last]
+        total = np.eye(d)
+        for i in order:
+            total = pdf["map"].iloc[i].reshape(d, d) @ total
+        return pd.DataFrame({"epoch": [epoch], "map": [total.ravel()]})
+
+    maps = rows.groupBy("part").applyInPandas(steps, "epoch int, part long, map array<double>").groupBy(
+        "epoch").applyInPandas(compose, "epoch int, map array<double>").collect()
+    state, out = np.append(np.zeros(d - 1), 1.0), []
+    for r in sorted(maps, key=lambda r: r["epoch"]):
+        state = np.reshape(r["map"], (d, d)) @ state
+        out.append((r["epoch"], normal.loss(state[:-1])))
     return spark.createDataFrame(out, "epoch int, loss double")
 
 

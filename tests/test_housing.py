@@ -122,6 +122,24 @@ def test_minibatch_many_batches_beats_descent(spark, sf_dir):
     assert mb[-1]["loss"] <= 1.05 * gd[-1]["loss"]
 
 
+def test_minibatch_over_ranges(spark, sf_dir, monkeypatch):
+    # Several ranges and a last one with what is left.
+    monkeypatch.setattr(ho, "BATCHES_PER_RANGE", 3)
+    losses = [r["loss"] for r in ho.price_minibatch(spark, sf_dir, batch_size=100, epochs=20).orderBy("epoch").collect()]
+    gd = ho.price_gd(spark, sf_dir).orderBy("step").collect()
+    assert len(losses) == 20 and losses[-1] < losses[0] < gd[0]["loss"]
+    assert losses == [r["loss"] for r in ho.price_minibatch(spark, sf_dir, batch_size=100, epochs=20).orderBy("epoch").collect()]
+
+
+def test_descent_map_equals_steps():
+    rng = np.random.default_rng(1)
+    x = np.column_stack([np.ones(25), rng.random((25, 3))])
+    theta = np.zeros(3)
+    for part in (x[:10], x[10:20], x[20:]):
+        theta -= 0.1 * part[:, :3].T @ (part[:, :3] @ theta - part[:, 3]) / len(part)
+    assert np.allclose(ho._descent_map(x, 10, 0.1) @ [0, 0, 0, 1], [*theta, 1])
+
+
 def test_tuning_has_one_best(spark, sf_dir):
     rows = ho.price_tuning(spark, sf_dir).collect()
     assert len(rows) == 12 and sum(r["best"] for r in rows) == 1
