@@ -24,7 +24,8 @@ def keyword_answers(questions: DataFrame, entries: DataFrame) -> DataFrame:
     in the text whatever the case, or if its whole question is in the text as
     written.  Of one entry, keywords come first, in code-point order.
     """
-    texts = questions.select("text", F.lower("text").alias("lower")).filter("text IS NOT NULL").distinct()
+    # Texts outgrow what their files suggest; the hint keeps them from being sent to every task.
+    texts = questions.select("text", F.lower("text").alias("lower")).filter("text IS NOT NULL").distinct().hint("merge")
     keywords = entries.select("entry_id", F.explode(F.split("keywords", ",")).alias("item")).select(
         "entry_id", F.lower(F.btrim("item", F.lit(_BLANK))).alias("phrase")).filter("phrase <> ''").distinct()
     by_keyword = match_phrases(texts, keywords, "lower", "phrase").join(keywords, "phrase").join(texts, "lower")

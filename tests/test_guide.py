@@ -1,3 +1,4 @@
+from cairn.operators import phrases as index
 from cairn.operators.phrases import match_phrases
 from cairn.plans import guide
 from oracle import assert_same
@@ -18,3 +19,13 @@ def test_phrases_equal_every_pair(spark):
     assert len(rows) == len(set(rows)) and set(rows) == wanted
     empty = spark.createDataFrame([], "phrase string")
     assert match_phrases(found.select("text"), empty, "text", "phrase").count() == 0
+
+
+def test_runs_of_texts_are_never_sent_to_every_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(index, "SPREAD", 0, raising=False)
+    # Small files, so that Spark expects little of them.
+    spark.createDataFrame([("the old mill",), ("a kiln",)], "text string").write.parquet(f"{tmp_path}/texts")
+    spark.createDataFrame([("mill",), ("kil",)], "phrase string").write.parquet(f"{tmp_path}/phrases")
+    found = match_phrases(spark.read.parquet(f"{tmp_path}/texts"), spark.read.parquet(f"{tmp_path}/phrases"), "text", "phrase")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {("the old mill", "mill"), ("a kiln", "kil")}
