@@ -153,3 +153,8 @@ def test_glcm_and_topk(spark, sf_dir, valid):
         rows.sort(key=lambda r: r["rank"])
         assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
         assert all(a["probability"] >= b["probability"] for a, b in zip(rows, rows[1:]))
+
+
+@pytest.mark.parametrize("fn", [im.lbp_features])
+def test_no_expression_runs_pixel_by_pixel(spark, sf_dir, fn):
+    assert "lambda" not in fn(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
