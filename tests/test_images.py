@@ -155,6 +155,6 @@ def test_glcm_and_topk(spark, sf_dir, valid):
         assert all(a["probability"] >= b["probability"] for a, b in zip(rows, rows[1:]))
 
 
-@pytest.mark.parametrize("fn", [im.lbp_features, im.glcm_features])
+@pytest.mark.parametrize("fn", [im.lbp_features, im.glcm_features, im.top_k_classes, im.image_resize])
 def test_no_expression_runs_pixel_by_pixel(spark, sf_dir, fn):
     assert "lambda" not in fn(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
