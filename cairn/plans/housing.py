@@ -220,15 +220,17 @@ def price_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
                                  "alpha double, steps int, loss double, best boolean")
 
 
-def _descent_map(x: np.ndarray, batch_size: int, alpha: float) -> np.ndarray:
+def _descent_map(x: np.ndarray, batch_size: int, alpha: float, order: np.ndarray | None = None) -> np.ndarray:
     """The steps over consecutive batches of ``[1, features, price]`` rows as one matrix.
 
+    Rows may be taken in another ``order``, a batch at a time, without a second copy.
+
     A step is affine in theta, so the matrix takes ``[theta, 1]`` before the
     first batch to ``[theta, 1]`` after the last.
     """
     total = np.eye(x.shape[1])
     for at in range(0, len(x), batch_size):
-        part = x[at : at + batch_size]
+        part = x[at : at + batch_size] if order is None else x[order[at : at + batch_size]]
         gram = part.T @ part / len(part)
         step = np.eye(x.shape[1])
         step[:-1, :-1] -= alpha * gram[:-1, :-1]
@@ -250,15 +252,18 @@ def price_minibatch(spark: SparkSession, sf_dir: str, batch_size: int = 4096, al
     """
     normal, a = scaled_normal(spark, sf_dir)
     size, d = batch_size * BATCHES_PER_RANGE, len(FEATURES) + 2
+    values = [*FEATURES, TARGET]
     ranked = hash_rank(complete_rows(spark, sf_dir), ["house_id", *NUMERIC], MINIBATCH_SEED, rank_col="pos")
-    rows = ranked.select(F.floor(F.col("pos") / size).alias("part"), "pos", design(FEATURES, TARGET).alias("v"))
+    rows = ranked.select(F.floor(F.col("pos") / size).alias("part"), "pos", *[F.col(c).cast("double").alias(c) for c in values])
     last = (normal.n - 1) // size
 
     def steps(pdf: pd.DataFrame) -> pd.DataFrame:
         part = int(pdf["part"].iloc[0])
-        x = np.vstack(pdf.sort_values("pos")["v"].to_numpy()) @ a.T
+        # Plain columns: an array for every row would take several times the memory.
+        place = np.argsort(pdf["pos"].to_numpy())
+        x = np.column_stack([np.ones(len(pdf)), pdf[values].to_numpy()])[place] @ a.T
         shuffles = [np.random.default_rng((MINIBATCH_SEED, part, e)) for e in range(1, epochs + 1)]
-        maps = [_descent_map(x[rng.permutation(len(x))], batch_size, alpha).ravel() for rng in shuffles]
+        maps = [_descent_map(x, batch_size, alpha, rng.permutation(len(x))).ravel() for rng in shuffles]
         return pd.DataFrame({"epoch": range(1, epochs + 1), "part": part, "map": maps})
 
     def compose(pdf: pd.DataFrame) -> pd.DataFrame:

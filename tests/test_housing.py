@@ -168,3 +168,9 @@ def test_metrics_overall_row(spark, sf_dir):
     overall = [r for r in rows if r["river"] is None][0]
     assert sum(r["rows"] for r in rows if r["river"] is not None) == overall["rows"]
     assert 0 < overall["r2"] <= 1
+
+
+def test_descent_map_takes_rows_in_order():
+    rng = np.random.default_rng(4)
+    x, order = rng.normal(size=(25, 4)), rng.permutation(25)
+    assert np.array_equal(ho._descent_map(x, 10, 0.1, order), ho._descent_map(x[order], 10, 0.1))
