@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from cairn.plans import descriptors as de
@@ -82,3 +83,12 @@ def test_far_threshold_matches_numpy(spark, sf_dir, train):
     assert np.isclose(got["far"], (vals >= got["threshold"]).mean())
     samp = de.descriptor_far_sampled(spark, sf_dir).first()
     assert abs(samp["threshold"] - t) <= 0.01
+
+
+def test_every_two_rows_meet_once(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, i % 3, "ab"[i % 2], rng.normal(size=4).tolist()) for i in range(40)]
+    df = spark.createDataFrame(rows, "image_id long, keypoint int, class string, u array<double>")
+    met = de._meet(df, 3, lambda parts: pd.DataFrame({"s": np.concatenate([np.zeros(0), *parts])}), "s double").toPandas()["s"]
+    wanted = [np.dot(a[3], b[3]) for i, a in enumerate(rows) for b in rows[:i] if a[2] != b[2]]
+    assert np.allclose(np.sort(met), np.sort(wanted))
