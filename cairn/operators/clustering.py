@@ -1,8 +1,7 @@
 """Clustering: Lloyd's k-means from a given start, k-prototypes, indices.
 
 Iterative fits run one aggregate job per round over a cached table; only
-the k centres travel to the driver and back (as literals in the next
-round's expressions).  Inputs may carry a weight column, so identical
+the k centres and their sums travel to the driver and back.  Inputs may carry a weight column, so identical
 points can be collapsed into one weighted row first.
 """
 
@@ -14,6 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cairn.functions.moments import fold_sums
+
 
 def nearest(coords: Sequence[str], centres: np.ndarray) -> Column:
     """Index of the nearest centre (squared Euclidean), ties to the lower index."""
@@ -39,32 +40,46 @@ def kmeans(df: DataFrame, coords: Sequence[str], init: np.ndarray, weight: str |
     Stops when no assignment changes, which is exactly when the centres stop
     moving.  Returns ``(centres, sizes, inertia per centre, rounds)``.
     """
+    return kmeans_fits(df, coords, [init], weight, max_iter)[0]
+
+
+def kmeans_fits(df: DataFrame, coords: Sequence[str], inits: Sequence[np.ndarray], weight: str | None = None,
+                max_iter: int = 300) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+    """``kmeans`` from several starts, which share one pass over the data in each round."""
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    data = df.select(*[F.col(c).cast("double").alias(c) for c in coords], w.alias("_w")).persist()
-    centres = np.asarray(init, dtype=float).copy()
-    k = len(centres)
-    for rnd in range(1, max_iter + 1):
-        idx = nearest(coords, centres)
-        agg = data.groupBy(idx.alias("j")).agg(
-            F.sum("_w").alias("n"), *[F.sum(F.col(c) * F.col("_w")).alias(f"s_{c}") for c in coords]
-        ).collect()
-        new = centres.copy()
-        for r in agg:
-            if r["n"] > 0:
-                new[r["j"]] = [r[f"s_{c}"] / r["n"] for c in coords]
-        if np.array_equal(new, centres):
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in coords], w.alias("_w")).coalesce(cores).persist()
+    fits = [np.asarray(init, dtype=float).copy() for init in inits]
+    done, moving = [None] * len(fits), list(range(len(fits)))
+    for rnd in range(1, max_iter + 2):
+
+        def measure(batch, now=[fits[i] for i in moving]):
+            return np.concatenate([_cluster_sums(batch[list(coords)].to_numpy(), batch["_w"].to_numpy(), c) for c in now], axis=None)
+
+        sums = fold_sums(data, measure, shuffle=False)
+        ends = np.cumsum([len(fits[i]) * (len(coords) + 2) for i in moving])[:-1]
+        parts = [None] * len(moving) if sums is None else np.split(sums, ends)
+        for i, part in list(zip(moving, parts)):
+            centres = fits[i]
+            part = np.zeros((len(centres), len(coords) + 2)) if part is None else part.reshape(len(centres), -1)
+            sizes, inertia = part[:, 0], part[:, 1]
+            fits[i] = np.where(sizes[:, None] > 0, part[:, 2:] / np.where(sizes > 0, sizes, 1)[:, None], centres)
+            if rnd > max_iter or np.array_equal(fits[i], centres, equal_nan=True):
+                done[i] = centres, sizes, inertia, min(rnd, max_iter)
+                moving.remove(i)
+        if not moving:
             break
-        centres = new
-    idx = nearest(coords, centres)
-    fin = data.groupBy(idx.alias("j")).agg(
-        F.sum("_w").alias("n"), F.sum(sq_dist_to(coords, centres, idx) * F.col("_w")).alias("inertia")).collect()
-    sizes = np.zeros(k)
-    inertia = np.zeros(k)
-    for r in fin:
-        sizes[r["j"]] = r["n"]
-        inertia[r["j"]] = r["inertia"]
     data.unpersist()
-    return centres, sizes, inertia, rnd
+    return done
+
+
+def _cluster_sums(x: np.ndarray, w: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Weight, weighted squared distances and weighted coordinates of each centre's points."""
+    d2 = sum((x[:, i, None] - centres[None, :, i]) ** 2 for i in range(x.shape[1]))
+    # Points without a coordinate go to the first centre, as in ``nearest``.
+    near = np.where(np.isnan(d2), np.inf, d2).argmin(axis=1)
+    total = lambda v: np.bincount(near, np.nan_to_num(v * w), len(centres))
+    return np.column_stack([total(np.ones(len(x))), total(d2[np.arange(len(x)), near]), *map(total, x.T)])
 
 
 def davies_bouldin_calinski(df: DataFrame, coords: Sequence[str], label: str) -> tuple:

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from cairn.operators import clustering
 from cairn.plans import shoppers as sh
 from oracle import assert_same
 
@@ -146,3 +147,20 @@ def test_density_levels_nest(spark, sf_dir):
             if c >= 0:
                 groups.setdefault(c, set()).add(by[hi][cid])
         assert all(len(v) == 1 and -1 not in v for v in groups.values())
+
+
+def test_fits_from_several_starts_share_their_rounds(spark):
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(c, 4, (60, 2)) for c in ((0, 0), (30, 5), (10, 40), (50, 50))])
+    df = spark.createDataFrame([(i, float(a), float(b), i % 3 + 1) for i, (a, b) in enumerate(x)], "cell long, x double, y double, w int")
+    context = spark.sparkContext
+    context.setJobGroup("several starts", "k-means from several starts")
+    fits = clustering.kmeans_fits(df, ["x", "y"], [x[:k] for k in range(2, 9)], weight="w")
+    jobs = len(context.statusTracker().getJobIdsForGroup("several starts"))
+    context.setJobGroup("other tests", "")
+    assert jobs <= max(f[3] for f in fits) + 1 < sum(f[3] for f in fits)
+    for k, (centres, sizes, inertia, _) in zip(range(2, 9), fits):
+        d2 = ((x[:, None] - centres) ** 2).sum(axis=2)
+        near, w = d2.argmin(axis=1), np.arange(len(x)) % 3 + 1
+        assert np.allclose(sizes, np.bincount(near, w, k)) and np.isclose(inertia.sum(), (d2.min(axis=1) * w).sum())
+        assert all(np.allclose(np.average(x[near == j], axis=0, weights=w[near == j]), centres[j]) for j in set(near))
