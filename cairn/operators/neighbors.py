@@ -127,35 +127,60 @@ def pairs_within(c: DataFrame, coords: Sequence[str], radius: float, flag: str |
     return _near(c, c, coords, radius).filter("a != b").select("a", "b")
 
 
-def _distance_sums(queries: DataFrame, c: DataFrame, coords: Sequence[str], label: str) -> DataFrame:
-    """``(cell, other, total)``: summed distances from a query cell to all
-    points with label ``other``.
+def _distance_sums(queries: DataFrame, c: DataFrame, coords: Sequence[str], labels: Sequence[str]) -> DataFrame:
+    """``(cell, labeling, other, total)``: summed distances from a query cell
+    to all points whose label in column ``labels[labeling]`` is ``other``.
 
     The work is quadratic by definition.  Query blocks meet blocks of ``c``
-    one pair at a time, so memory depends on the block size alone.
+    one pair at a time, so memory depends on the block size alone, and all
+    labelings share the distances.
     """
     blocks = max(1, math.ceil(c.count() / BLOCK))
     own = F.pmod(F.xxhash64("cell"), F.lit(blocks)).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     xs = [F.col(x).cast("double").alias(x) for x in coords]
+    names = [f"_label{i}" for i in range(len(labels))]
     left = queries.select("cell", *xs, own.alias("a"), every.alias("b"))
-    right = c.select(*xs, F.col("w").cast("double").alias("w"), F.col(label).cast("long").alias("other"), own.alias("b"), every.alias("a"))
+    right = c.select(*xs, F.col("w").cast("double").alias("w"), *[F.col(x).cast("long").alias(n) for x, n in zip(labels, names)],
+                     own.alias("b"), every.alias("a"))
 
     def meet(one: pd.DataFrame, many: pd.DataFrame) -> pd.DataFrame:
         if not len(one) or not len(many):
-            return pd.DataFrame({"cell": [], "other": [], "total": []})
-        many = many.sort_values("other")
-        labels, starts = np.unique(many["other"].to_numpy(), return_index=True)
+            return pd.DataFrame({"cell": [], "labeling": [], "other": [], "total": []})
         theirs, weight, mine = many[list(coords)].to_numpy(), many["w"].to_numpy(), one[list(coords)].to_numpy()
-        totals = []
+        orders = [np.argsort(many[n].to_numpy(), kind="stable") for n in names]
+        groups = [np.unique(many[n].to_numpy()[order], return_index=True) for n, order in zip(names, orders)]
+        totals = [[] for _ in names]
         for at in range(0, len(mine), CHUNK):
             gap = mine[at:at + CHUNK, None, :] - theirs[None, :, :]
-            totals.append(np.add.reduceat(np.sqrt((gap * gap).sum(axis=2)) * weight, starts, axis=1))
-        return pd.DataFrame({"cell": np.repeat(one["cell"].to_numpy(), len(labels)), "other": np.tile(labels, len(one)),
-                             "total": np.concatenate(totals).ravel()})
-
-    met = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInPandas(meet, "cell long, other long, total double")
-    return met.groupBy("cell", "other").agg(F.sum("total").alias("total"))
+            far = np.sqrt((gap * gap).sum(axis=2)) * weight
+            for total, order, (_, starts) in zip(totals, orders, groups):
+                total.append(np.add.reduceat(far[:, order], starts, axis=1))
+        return pd.concat([pd.DataFrame({
+            "cell": np.repeat(one["cell"].to_numpy(), len(found)), "labeling": i, "other": np.tile(found, len(one)),
+            "total": np.concatenate(total).ravel()}) for i, (total, (found, _)) in enumerate(zip(totals, groups))])
+
+    # Blocks are few bytes and much work, so they are dealt out by number and not by size.
+    tasks = min(blocks * blocks, 8 * c.sparkSession.sparkContext.defaultParallelism)
+    left, right = (df.repartition(tasks, "a", "b") for df in (left, right))
+    met = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInPandas(
+        meet, "cell long, labeling int, other long, total double")
+    return met.groupBy("cell", "labeling", "other").agg(F.sum("total").alias("total"))
+
+
+def _silhouettes(c: DataFrame, coords: Sequence[str], labels: Sequence[str], queries: DataFrame) -> DataFrame:
+    """``(cell, w, labeling, silhouette)``; see ``silhouettes``."""
+    each = F.inline(F.array(*[F.struct(F.lit(i).alias("labeling"), F.col(x).cast("long").alias("label")) for i, x in enumerate(labels)]))
+    sizes = c.select("w", each).groupBy("labeling", F.col("label").alias("other")).agg(F.sum("w").alias("n"))
+    sums = _distance_sums(queries, c, coords, labels).join(sizes, ["labeling", "other"])
+    own = F.col("other") == F.col("label")
+    per = queries.select("cell", "w", each).join(sums, ["cell", "labeling"]).groupBy("cell", "w", "labeling").agg(
+        F.max(F.when(own, F.col("n"))).alias("own"),
+        F.max(F.when(own & (F.col("n") > 1), F.col("total") / (F.col("n") - 1))).alias("near"),
+        F.min(F.when(~own, F.col("total") / F.col("n"))).alias("far"))
+    widest = F.greatest("near", "far")
+    value = F.when(F.col("far").isNull(), F.lit(None)).when((F.col("own") > 1) & (widest > 0), (F.col("far") - F.col("near")) / widest)
+    return per.select("cell", "w", "labeling", value.otherwise(0.0).cast("double").alias("silhouette"))
 
 
 def silhouettes(c: DataFrame, coords: Sequence[str], label: str, queries: DataFrame | None = None) -> DataFrame:
@@ -165,20 +190,17 @@ def silhouettes(c: DataFrame, coords: Sequence[str], label: str, queries: DataFr
     A point alone in its cluster scores 0; with a single cluster the value
     is null.
     """
-    queries = c if queries is None else queries
-    sizes = c.groupBy(F.col(label).cast("long").alias("other")).agg(F.sum("w").alias("n"))
-    sums = _distance_sums(queries, c, coords, label).join(sizes, "other")
-    own = F.col("other") == F.col(label)
-    per = queries.select("cell", "w", label).join(sums, "cell").groupBy("cell", "w").agg(
-        F.max(F.when(own, F.col("n"))).alias("own"),
-        F.max(F.when(own & (F.col("n") > 1), F.col("total") / (F.col("n") - 1))).alias("near"),
-        F.min(F.when(~own, F.col("total") / F.col("n"))).alias("far"))
-    widest = F.greatest("near", "far")
-    value = F.when(F.col("far").isNull(), F.lit(None)).when((F.col("own") > 1) & (widest > 0), (F.col("far") - F.col("near")) / widest)
-    return per.select("cell", "w", value.otherwise(0.0).cast("double").alias("silhouette"))
+    return _silhouettes(c, coords, [label], c if queries is None else queries).drop("labeling")
+
+
+def mean_silhouettes(c: DataFrame, coords: Sequence[str], labels: Sequence[str]) -> list[float | None]:
+    """Exact mean silhouette over all points for each label column; None below two clusters."""
+    means = _silhouettes(c, coords, labels, c).groupBy("labeling").agg(
+        (F.sum(F.col("w") * F.col("silhouette")) / F.sum("w")).alias("s")).collect()
+    found = {r["labeling"]: r["s"] for r in means}
+    return [found.get(i) for i in range(len(labels))]
 
 
 def mean_silhouette(c: DataFrame, coords: Sequence[str], label: str) -> float | None:
     """Exact mean silhouette over all points; None below two clusters."""
-    s = silhouettes(c, coords, label)
-    return s.agg((F.sum(F.col("w") * F.col("silhouette")) / F.sum("w"))).first()[0]
+    return mean_silhouettes(c, coords, [label])[0]

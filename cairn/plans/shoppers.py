@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cairn.functions.columns import seeded_hash
 from cairn.operators import agglomerative, clustering, graphs, neighbors
 from cairn.operators.transforms import min_max_expr, min_max_fit
-from cairn.session import output_dir, prepare
+from cairn.session import cut_lineage, output_dir, prepare
 from cairn.sources.store import write_table
 from cairn.sources.tables import read_table
 
@@ -88,19 +88,16 @@ def shopper_agglomerative(spark: SparkSession, sf_dir: str, k: int = 5) -> DataF
     return spark.createDataFrame(rows, "cluster_id long, size long, income double, score double, wss double")
 
 
-def _silhouette(c: DataFrame, centres: np.ndarray) -> float | None:
-    return neighbors.mean_silhouette(c.withColumn("label", clustering.nearest(XY, centres).cast("long")), XY, "label")
-
-
 def shopper_k_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cost and exact silhouette for k = 2..10 and the k chosen by
     0.7 x scaled silhouette + 0.3 x (1 - scaled cost)."""
     pts = points(spark, sf_dir)
-    c = _cells(pts).persist()
-    rows = []
-    for k in range(2, 11):
-        centres, _, inertia, _ = clustering.kmeans(c, XY, _start(pts, k), weight="w")
-        rows.append((k, float(inertia.sum()), _silhouette(c, centres)))
+    c = cut_lineage(_cells(pts))
+    ks, start = range(2, 11), _start(pts, 10)
+    fits = clustering.kmeans_fits(c, XY, [start[:k] for k in ks], weight="w")
+    labelled = c.select("*", *[clustering.nearest(XY, fit[0]).cast("long").alias(f"label{k}") for k, fit in zip(ks, fits)])
+    scores = neighbors.mean_silhouettes(cut_lineage(labelled), XY, [f"label{k}" for k in ks])
+    rows = [(k, float(fit[2].sum()), score) for k, fit, score in zip(ks, fits, scores)]
     sil = np.array([r[2] if r[2] is not None else np.nan for r in rows])
     cost = np.array([r[1] for r in rows])
     ss = (sil - np.nanmin(sil)) / (np.nanmax(sil) - np.nanmin(sil) + 1e-8)

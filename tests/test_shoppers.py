@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from cairn.operators import clustering
+from cairn.operators import clustering, neighbors
 from cairn.plans import shoppers as sh
 from oracle import assert_same
 
@@ -164,3 +164,7 @@ def test_fits_from_several_starts_share_their_rounds(spark):
         near, w = d2.argmin(axis=1), np.arange(len(x)) % 3 + 1
         assert np.allclose(sizes, np.bincount(near, w, k)) and np.isclose(inertia.sum(), (d2.min(axis=1) * w).sum())
         assert all(np.allclose(np.average(x[near == j], axis=0, weights=w[near == j]), centres[j]) for j in set(near))
+    labelled = df.select("*", *[clustering.nearest(["x", "y"], f[0]).alias(f"l{i}") for i, f in enumerate(fits)])
+    labels = [f"l{i}" for i in range(len(fits))]
+    one_by_one = [neighbors.mean_silhouette(labelled, ["x", "y"], name) for name in labels[:2]]
+    assert np.allclose(neighbors.mean_silhouettes(labelled, ["x", "y"], labels)[:2], one_by_one)
