@@ -1,7 +1,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from cairn.functions.ranking import hash_rank
 from cairn.plans import descriptors as de
 from oracle import assert_same
 
@@ -92,3 +94,9 @@ def test_every_two_rows_meet_once(spark):
     met = de._meet(df, 3, lambda parts: pd.DataFrame({"s": np.concatenate([np.zeros(0), *parts])}), "s double").toPandas()["s"]
     wanted = [np.dot(a[3], b[3]) for i, a in enumerate(rows) for b in rows[:i] if a[2] != b[2]]
     assert np.allclose(np.sort(met), np.sort(wanted))
+
+
+def test_short_ranges_give_the_same_ranks(spark):
+    rows = spark.range(5000).withColumn("wide", F.array_repeat(F.col("id"), 8))
+    one, many = (hash_rank(rows, ["id"], 5, rank_col="pos", **more) for more in ({}, {"rows_per_range": 100}))
+    assert one.exceptAll(many).isEmpty() and sorted(r.pos for r in many.collect()) == list(range(5000))
