@@ -17,11 +17,10 @@ from multiprocessing.pool import ThreadPool
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cairn.functions.columns import norm_upper
 from cairn.functions.ranking import running_totals
-from cairn.operators import evaluation
+from cairn.operators import evaluation, forests
 from cairn.operators.transforms import class_weights, frequency_fit, frequency_transform
 from cairn.plans.appointments import TREE_FEATURES, clean, load, stratified_split
 from cairn.session import cut_lineage, output_dir
@@ -191,52 +190,18 @@ def _assemble(df: DataFrame, cols=MODEL_FEATURES):
     return VectorAssembler(inputCols=list(cols), outputCol="features").transform(df)
 
 
-def fit_forest(train: DataFrame, trees: int = 300, depth: int = 12, seed: int = 42):
-    from pyspark.ml.classification import RandomForestClassifier
-
-    rf = RandomForestClassifier(labelCol="no_show", featuresCol="features", weightCol="w", numTrees=trees,
-                                maxDepth=depth, minInstancesPerNode=3, featureSubsetStrategy="0.3", seed=seed)
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < cores:  # a small table in one file would use one core for every tree
-        train = train.repartition(cores, "appointment_id", "sms_received")
-    return rf.fit(_assemble(train))
+def fit_forest(train: DataFrame, trees: int = 300, depth: int = 12, seed: int = 42) -> forests.Forest:
+    return forests.fit_forest(train, MODEL_FEATURES, "no_show", "w", trees, depth, seed=seed)
 
 
 def forest_scores(rows: DataFrame, folder: str, settings: Sequence[tuple[int, int]]) -> DataFrame:
     """Score ``rows`` by a stored forest and by smaller forests within it.
 
-    The first trees of a forest, followed down to a lesser depth, are a forest
-    of that size.  Adds ``p0``, ``p1``, ... for the (trees, depth) ``settings``.
-    The nodes, at most trees x 2 ** depth, go to every task.
+    Adds ``p0``, ``p1``, ... for the (trees, depth) ``settings``.
     """
-    node = F.col("nodeData")
-    stats = node["impurityStats"]
-    nodes = rows.sparkSession.read.parquet(f"{folder}/data").select(
-        "treeID", node["id"].alias("id"), node["leftChild"].alias("left"), node["rightChild"].alias("right"),
-        node["split"]["featureIndex"].alias("feature"), F.get(node["split"]["leftCategoriesOrThreshold"], F.lit(0)).alias("border"),
-        (stats[1] / (stats[0] + stats[1])).alias("p")).toPandas().sort_values(["treeID", "id"])
-    roots = np.flatnonzero(nodes["id"].to_numpy() == 0)
-    base, own = roots[nodes["treeID"].to_numpy()], np.arange(len(nodes))
-    inner = nodes["left"].to_numpy() >= 0
-    left, right = (np.where(inner, base + nodes[c].to_numpy(), own) for c in ("left", "right"))
-    feature = np.where(inner, nodes["feature"].fillna(0).to_numpy(), 0).astype(int)
-    border, chance = nodes["border"].fillna(0).to_numpy(), nodes["p"].to_numpy()
-
-    def score(batches):
-        for batch in batches:
-            x = batch[MODEL_FEATURES].to_numpy(dtype=float)
-            for start in range(0, len(batch), 1024):
-                part = x[start : start + 1024]
-                at, found = np.tile(roots, (len(part), 1)), {}
-                for depth in range(max(d for _, d in settings) + 1):
-                    for i, (trees, most) in enumerate(settings):
-                        if most == depth:
-                            found[f"p{i}"] = chance[at[:, :trees]].mean(axis=1)
-                    at = np.where(np.take_along_axis(part, feature[at], 1) <= border[at], left[at], right[at])
-                yield batch.iloc[start : start + 1024].assign(**found)
-
-    schema = StructType([*rows.schema, *[StructField(f"p{i}", DoubleType()) for i in range(len(settings))]])
-    return rows.mapInPandas(score, schema)
+    score = forests.scorer(rows.sparkSession.read.parquet(folder), settings)
+    scored = rows.withColumn("_p", score(F.array(*[F.col(f).cast("double") for f in MODEL_FEATURES])))
+    return scored.select(*rows.columns, *[F.col("_p")[i].alias(f"p{i}") for i in range(len(settings))])
 
 
 def _p1(df):
@@ -253,8 +218,7 @@ def noshow_forest(spark: SparkSession, sf_dir: str, out: str | None = None) -> D
     model.write().overwrite().save(f"{out}/forest")
     scored = _p1(model.transform(_assemble(test)))
     auc = evaluation.auc_of(scored, "no_show", "probability")
-    imp = model.featureImportances.toArray()
-    rows = sorted(zip(MODEL_FEATURES, [float(x) for x in imp]), key=lambda t: (-t[1], t[0]))
+    rows = sorted(zip(MODEL_FEATURES, model.importances().tolist()), key=lambda t: (-t[1], t[0]))
     return spark.createDataFrame([(f, v, i + 1, auc) for i, (f, v) in enumerate(rows)],
                                  "feature string, importance double, rank int, test_auc double")
 
