@@ -216,7 +216,7 @@ def noshow_forest(spark: SparkSession, sf_dir: str, out: str | None = None) -> D
     train, test = model_frame(spark, sf_dir, out)
     model = fit_forest(train)
     model.write().overwrite().save(f"{out}/forest")
-    scored = _p1(model.transform(_assemble(test)))
+    scored = cut_lineage(_p1(model.transform(_assemble(test))).select("no_show", "probability"))
     auc = evaluation.auc_of(scored, "no_show", "probability")
     rows = sorted(zip(MODEL_FEATURES, model.importances().tolist()), key=lambda t: (-t[1], t[0]))
     return spark.createDataFrame([(f, v, i + 1, auc) for i, (f, v) in enumerate(rows)],
