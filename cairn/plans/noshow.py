@@ -179,7 +179,9 @@ def model_frame(spark: SparkSession, sf_dir: str, out: str) -> tuple[DataFrame,
     )
     w = class_weights(feats.filter(F.col("split") == "train"), "no_show").select("no_show", F.col("weight").alias("w"))
     feats = feats.join(F.broadcast(w), "no_show", "left").fillna({"w": 1.0})
-    write_table(feats, f"{out}/features")
+    # Small as the table is, fitting and scoring it keep every core busy.
+    cores = spark.sparkContext.defaultParallelism
+    write_table(feats.repartition(cores, "appointment_id", "sms_received"), f"{out}/features")
     feats = spark.read.parquet(f"{out}/features")
     return feats.filter(F.col("split") == "train"), feats.filter(F.col("split") == "test")
 
