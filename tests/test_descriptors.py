@@ -100,3 +100,14 @@ def test_short_ranges_give_the_same_ranks(spark):
     rows = spark.range(5000).withColumn("wide", F.array_repeat(F.col("id"), 8))
     one, many = (hash_rank(rows, ["id"], 5, rank_col="pos", **more) for more in ({}, {"rows_per_range": 100}))
     assert one.exceptAll(many).isEmpty() and sorted(r.pos for r in many.collect()) == list(range(5000))
+
+
+def test_codes_keep_only_filled_parts(spark, sf_dir):
+    rows = de.descriptors(spark, sf_dir)
+    codebook = np.array([r.vec for r in rows.orderBy("image_id", "keypoint").limit(40).collect()], dtype=float)
+    whole = de.vlad_encode(rows, codebook).toPandas().set_index("image_id")["vlad"]
+    parts = de.vlad_parts(rows, codebook).toPandas().set_index("image_id")["parts"]
+    most = rows.groupBy("image_id").count().toPandas().set_index("image_id")["count"]
+    assert (parts.str.len() <= most[parts.index] * (de.DIM + 1)).all()
+    assert np.allclose(de.whole_codes(parts, 40), np.vstack(whole[parts.index]), atol=1e-12)
+    assert de.whole_codes(parts[:0], 40).shape == (0, 40 * de.DIM)
